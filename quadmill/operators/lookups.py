@@ -47,11 +47,17 @@ def labels_by_scheme(quads: DataFrame, scheme: str, graph: str | None = None) ->
     return concepts.join(labels, "iri").groupBy("key", "lang").agg(F.min("label").alias("label"))
 
 
-def resolve(df: DataFrame, key: Column, codes: DataFrame, out: str, max_rows: int) -> DataFrame:
-    """Left join a code list on ``key`` (compared as text) and add its IRI as ``out``."""
+def resolve(df: DataFrame, key: Column, codes: DataFrame, out: str, max_rows: int | None = None) -> DataFrame:
+    """Left join a code list on ``key`` (compared as text) and add its IRI as ``out``.
+
+    With ``max_rows`` the code list is counted first and broadcast only
+    within that bound; without it the caller vouches that the list is small
+    by construction (a configured code list).
+    """
     codes = codes.select(F.col("key").alias(f"_{out}_key"), F.col("iri").alias(out))
+    codes = checked_broadcast(codes, max_rows) if max_rows is not None else F.broadcast(codes)
     df = df.withColumn(f"_{out}_key", key.cast("string"))
-    return df.join(checked_broadcast(codes, max_rows), f"_{out}_key", "left").drop(f"_{out}_key")
+    return df.join(codes, f"_{out}_key", "left").drop(f"_{out}_key")
 
 
 def staff_by_first_name(staff: DataFrame) -> DataFrame:

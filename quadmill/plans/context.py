@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from quadmill import config as V
 from quadmill.operators import lookups as L
 from quadmill.operators.mapping import QUAD_SCHEMA
+from quadmill.session import materialize, run_folder
 from quadmill.sources import codelists
 from quadmill.sources.legacy import LegacyTables, tables
 
@@ -74,8 +75,11 @@ class Context:
 
     def resolve(self, df: DataFrame, key: Column, codes: DataFrame, out: str) -> DataFrame:
         # Code lists come from configuration, so their size is bounded by it.
-        codes = codes.select("key", "iri")
-        return L.resolve(df, key, codes, out, codelists.size_bound(self.cfg) + 1)
+        return L.resolve(df, key, codes.select("key", "iri"), out)
+
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Materialize ``df`` in a new folder of the shared work folder, cutting its lineage."""
+        return materialize(df, run_folder(self.spark, name))
 
     def empty_quads(self) -> DataFrame:
         return self.spark.createDataFrame([], QUAD_SCHEMA)

@@ -19,8 +19,10 @@ SESSION_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "quadmill") -> SparkSession:
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "quadmill", driver_memory: str = "8g"
+) -> SparkSession:
+    builder = SparkSession.builder.master(master).appName(app).config("spark.driver.memory", driver_memory)
     for k, v in SESSION_CONF.items():
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
