@@ -59,6 +59,8 @@ CONCEPT_IDS = {
     "employee_administrative": ("employee-types", "4d6b2df9-e878-4b03-8d3d-801932c8b7f2"),
     "scheme_way_of_entry": ("concept-scheme", "9d8087db-4307-4f6d-82f3-a414a5cb2076"),
     "scheme_honorific": ("concept-scheme", "e3297128-117c-4a73-bed1-08a797554897"),
+    "calendar_visits": ("calendars", "88e92b1b-c3e2-4a2e-a7a4-d34aee6c7746"),
+    "calendar_planning": ("calendars", "0147d534-d7c2-49dc-bd8f-bb6951664017"),
 }
 
 # Language id of a party or invoice -> language tag of labels (3 has no tag; 4 is
