@@ -75,11 +75,22 @@ def insert(quads: DataFrame, added: DataFrame) -> DataFrame:
     return quads.unionByName(added.select(*QUAD_COLS)).distinct()
 
 
-def apply(quads: DataFrame, removed: DataFrame, added: DataFrame) -> Rewrite:
-    """Delete, then insert: the next rewrite sees both."""
+def apply(quads: DataFrame, removed: DataFrame, added: DataFrame, preds: list[str] | None = None) -> Rewrite:
+    """Delete, then insert: the next rewrite sees both.
+
+    ``preds`` lists every predicate the removed and added statements can
+    have.  Statements with other predicates pass through untouched, so only
+    the touched predicates are shuffled for the anti-join and the
+    de-duplication; without it the whole graph is.
+    """
     removed = removed.select(*QUAD_COLS).distinct()
     added = added.select(*QUAD_COLS).distinct()
-    return Rewrite(insert(delete(quads, removed), added), removed, added)
+    if preds is None:
+        return Rewrite(insert(delete(quads, removed), added), removed, added)
+    touched = F.col("p").isin(*preds)
+    kept = quads.where(~touched)
+    changed = insert(delete(quads.where(touched), removed), added)
+    return Rewrite(kept.unionByName(changed), removed, added)
 
 
 def iri_quad(g, s, p, o) -> list:
@@ -100,7 +111,7 @@ def relink(quads: DataFrame, p: str, crosswalk: DataFrame, graph: str | None = N
     hits = edges(quads, p, graph, "x", "old").join(crosswalk.select("g", "old", "new").distinct(), ["g", "old"])
     removed = hits.select(*iri_quad("g", "x", p, "old"))
     added = hits.select(*iri_quad("g", "x", new_p or p, "new"))
-    return apply(quads, removed, added)
+    return apply(quads, removed, added, [p, new_p or p])
 
 
 def flip(quads: DataFrame, p: str, crosswalk: DataFrame, q: str, graph: str | None = None) -> Rewrite:
@@ -108,11 +119,11 @@ def flip(quads: DataFrame, p: str, crosswalk: DataFrame, q: str, graph: str | No
     hits = edges(quads, p, graph, "x", "old").join(crosswalk.select("g", "old", "new").distinct(), ["g", "old"])
     removed = hits.select(*iri_quad("g", "x", p, "old"))
     added = hits.select(*iri_quad("g", "new", q, "x"))
-    return apply(quads, removed, added)
+    return apply(quads, removed, added, [p, q])
 
 
-def prune(quads: DataFrame, removed: DataFrame) -> Rewrite:
-    return apply(quads, removed, quads.limit(0))
+def prune(quads: DataFrame, removed: DataFrame, preds: list[str] | None = None) -> Rewrite:
+    return apply(quads, removed, quads.limit(0), preds)
 
 
 def purge(quads: DataFrame, subjects: DataFrame) -> Rewrite:
@@ -122,9 +133,8 @@ def purge(quads: DataFrame, subjects: DataFrame) -> Rewrite:
     return Rewrite(quads.join(subjects, ["g", "s"], "left_anti"), removed, quads.limit(0))
 
 
-def derive(quads: DataFrame, added: DataFrame) -> Rewrite:
-    added = added.select(*QUAD_COLS).distinct()
-    return Rewrite(insert(quads, added), quads.limit(0), added)
+def derive(quads: DataFrame, added: DataFrame, preds: list[str] | None = None) -> Rewrite:
+    return apply(quads, quads.limit(0), added, preds)
 
 
 def stub_crosswalk(

@@ -255,7 +255,7 @@ def move_case_parts(quads: DataFrame) -> G.Rewrite:
     hits = parts.join(targets, ["g", "old"])
     removed = hits.select(*G.iri_quad("g", "old", V.PART, "part"))
     added = hits.select(*G.iri_quad("g", "new", V.PART, "part"))
-    return G.apply(quads, removed, added)
+    return G.apply(quads, removed, added, [V.PART])
 
 
 def purge_old_cases(quads: DataFrame) -> G.Rewrite:

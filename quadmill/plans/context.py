@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from quadmill import config as V
 from quadmill.operators import lookups as L
-from quadmill.operators.mapping import QUAD_SCHEMA
+from quadmill.operators.mapping import QUAD_COLS, QUAD_SCHEMA
 from quadmill.session import materialize, run_folder
 from quadmill.sources import codelists
 from quadmill.sources.legacy import LegacyTables, tables
@@ -78,8 +78,16 @@ class Context:
         return L.resolve(df, key, codes.select("key", "iri"), out)
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
-        """Materialize ``df`` in a new folder of the shared work folder, cutting its lineage."""
-        return materialize(df, run_folder(self.spark, name))
+        """Materialize ``df`` in a new folder of the shared work folder, cutting its lineage.
+
+        A quad frame is stored partitioned by predicate, so a later rewrite
+        that filters on its predicates reads only those partitions.
+        """
+        path = run_folder(self.spark, name)
+        if df.columns == QUAD_COLS:
+            df.write.mode("errorifexists").partitionBy("p").parquet(path)
+            return self.spark.read.parquet(path).select(*QUAD_COLS)
+        return materialize(df, path)
 
     def empty_quads(self) -> DataFrame:
         return self.spark.createDataFrame([], QUAD_SCHEMA)

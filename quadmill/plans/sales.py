@@ -253,7 +253,7 @@ def prune_converted_stubs(quads: DataFrame, cfg: V.MigrationConfig, link: str, r
     parts = G.edges(quads, V.PART, None, "case", "s").select("g", "s").distinct()
     done = entities.join(parts, ["g", "s"], "left_semi").select("g", F.concat(F.lit(cfg.iri(resource)), F.col("id")).alias("o"))
     links = G.with_predicate(quads, link).where(F.col("o").startswith(cfg.iri(resource)))
-    return G.prune(quads, links.join(done.distinct(), ["g", "o"], "left_semi"))
+    return G.prune(quads, links.join(done.distinct(), ["g", "o"], "left_semi"), [link])
 
 
 def relink_stubs(quads: DataFrame, cfg: V.MigrationConfig, p: str, resource: str, cls: str,
@@ -270,7 +270,7 @@ def relink_stubs(quads: DataFrame, cfg: V.MigrationConfig, p: str, resource: str
     hits = hits.join(xw.select("g", "old", "new"), ["g", "old"])
     removed = hits.select(*G.iri_quad("g", "x", p, "old"))
     added = hits.select(*G.iri_quad("g", "x", new_p or p, "new"))
-    return G.apply(quads, removed, added)
+    return G.apply(quads, removed, added, [p, new_p or p])
 
 
 def inherit_request_source(quads: DataFrame, cfg: V.MigrationConfig) -> G.Rewrite:
@@ -292,7 +292,7 @@ def inherit_request_source(quads: DataFrame, cfg: V.MigrationConfig) -> G.Rewrit
         "g", F.col("doc").alias("s"), F.lit(V.DCT + "source").alias("p"), F.col("src").alias("o"),
         F.lit("literal").alias("o_kind"), "dt", "lang",
     )
-    return G.derive(quads, added)
+    return G.derive(quads, added, [V.DCT + "source"])
 
 
 def _id_of(quads: DataFrame, col: str, out: str) -> DataFrame:
