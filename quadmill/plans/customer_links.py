@@ -313,18 +313,22 @@ def adopt_buildings(spark: SparkSession, root: str) -> DataFrame:
     return _adopt_report(spark, root, "GEB")
 
 
-def customer_stage(ctx: Context, graph: DataFrame, identifier_quads: DataFrame) -> DataFrame:
+def customer_stage(ctx: Context, graph: DataFrame, identifier_quads: DataFrame | None) -> DataFrame:
     """Apply the party link rewrites in order to a graph holding the party conversions.
 
     Each rewrite ends in a materialized graph, so the next one plans against
-    stored data instead of re-planning every earlier step.
+    stored data instead of re-planning every earlier step.  Phone owners are
+    re-keyed first when the identifier job's output is given (it must run
+    exactly once per graph).
     """
     cfg = ctx.cfg
 
     def step(rw: G.Rewrite, name: str) -> DataFrame:
         return ctx.stage(rw.graph, name)
 
-    g = step(rekey_phone_owners(graph, identifier_quads, cfg), "rekey-phones")
+    g = graph
+    if identifier_quads is not None:
+        g = step(rekey_phone_owners(g, identifier_quads, cfg), "rekey-phones")
     g = step(prune_string_uids(g), "prune-uids")
     xw = ctx.stage(customer_crosswalk(g, cfg), "customer-crosswalk")
     g = step(relink_case_customers(g, xw), "case-customers")
