@@ -10,9 +10,10 @@ the configured lists, so lookups may broadcast it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadmill import config as V
-from quadmill.operators.mapping import QUAD_SCHEMA
+from quadmill.operators.mapping import QUAD_COLS
 
 
 def _rows(cfg: V.MigrationConfig) -> list[tuple]:
@@ -42,8 +43,13 @@ def _rows(cfg: V.MigrationConfig) -> list[tuple]:
 
 
 def public_graph(spark: SparkSession, cfg: V.MigrationConfig) -> DataFrame:
-    """Quads of the configured code lists in ``cfg.public_graph``."""
-    return spark.createDataFrame(_rows(cfg), QUAD_SCHEMA)
+    """Quads of the configured code lists in ``cfg.public_graph``.
+
+    The rows are literals of the plan (one ``inline`` over a one-row range),
+    so the graph is built inside the JVM with no Python worker and no file.
+    """
+    structs = [F.struct(*[F.lit(v).alias(c) for v, c in zip(row, QUAD_COLS)]) for row in _rows(cfg)]
+    return spark.range(1).select(F.inline(F.array(*structs))).select(*QUAD_COLS)
 
 
 def size_bound(cfg: V.MigrationConfig) -> int:
