@@ -29,11 +29,18 @@ from quadmill.operators.mapping import QUAD_COLS
 
 @dataclass
 class Rewrite:
-    """Outcome of one rewrite: the new graph and the statements it removed and added."""
+    """Outcome of one rewrite: the new graph and the statements it removed and added.
+
+    When the rewrite is confined to known predicates, ``preds`` lists them and
+    ``changed`` holds the new statements of exactly those predicates; every
+    other statement of ``graph`` is the input's, unchanged.
+    """
 
     graph: DataFrame
     removed: DataFrame
     added: DataFrame
+    preds: list[str] | None = None
+    changed: DataFrame | None = None
 
 
 def with_predicate(quads: DataFrame, p: str, graph: str | None = None) -> DataFrame:
@@ -87,10 +94,11 @@ def apply(quads: DataFrame, removed: DataFrame, added: DataFrame, preds: list[st
     added = added.select(*QUAD_COLS).distinct()
     if preds is None:
         return Rewrite(insert(delete(quads, removed), added), removed, added)
+    preds = sorted(set(preds))
     touched = F.col("p").isin(*preds)
     kept = quads.where(~touched)
     changed = insert(delete(quads.where(touched), removed), added)
-    return Rewrite(kept.unionByName(changed), removed, added)
+    return Rewrite(kept.unionByName(changed), removed, added, preds, changed)
 
 
 def iri_quad(g, s, p, o) -> list:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quadmill import config as V
+from quadmill.operators import graph as G
 from quadmill.operators import lookups as L
 from quadmill.operators.mapping import QUAD_COLS, QUAD_SCHEMA
 from quadmill.session import materialize, run_folder
@@ -33,6 +34,12 @@ REJECT_SCHEMA = T.StructType(
 )
 
 
+# A stored quad table, as read back: the partition column comes back nullable.
+STORED_QUAD_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in QUAD_COLS])
+# A stored chain of rewrites: quads plus the version partition of each predicate.
+VERSIONED_QUAD_SCHEMA = T.StructType([*STORED_QUAD_SCHEMA.fields, T.StructField("v", T.IntegerType(), True)])
+
+
 @dataclass
 class JobOutput:
     name: str
@@ -48,6 +55,7 @@ class Context:
     spark: SparkSession
     t: LegacyTables
     cfg: V.MigrationConfig = field(default_factory=V.MigrationConfig)
+    _graphs: dict = field(default_factory=dict, repr=False)
 
     @cached_property
     def public(self) -> DataFrame:
@@ -86,9 +94,39 @@ class Context:
         path = run_folder(self.spark, name)
         if df.columns == QUAD_COLS:
             df.write.mode("errorifexists").partitionBy("p").parquet(path)
-            return self.spark.read.parquet(path).select(*QUAD_COLS)
+            return self.spark.read.schema(STORED_QUAD_SCHEMA).parquet(path).select(*QUAD_COLS)
         return materialize(df, path)
 
+    def stage_rewrite(self, before: DataFrame, rw: G.Rewrite, name: str) -> DataFrame:
+        """Materialize the graph after a rewrite, writing only what it touched.
+
+        A chain of rewrites shares one stored graph, partitioned by predicate
+        and version: ``{root}/p=<predicate>/v=<n>``.  A rewrite confined to a
+        few predicates appends only their new statements as a new version;
+        the graph is then one scan whose partition filter picks each
+        predicate's latest version.  A rewrite therefore writes the size of
+        its predicates, not of the whole graph, and the plan stays one scan
+        however long the chain is.  The first rewrite of a chain, and any
+        rewrite not confined to predicates, stores the whole graph.
+        """
+        stored = self._graphs.get(id(before))
+        if stored is None or stored[0] is not before or rw.preds is None or rw.changed is None:
+            root = run_folder(self.spark, name)
+            rw.graph.select(*QUAD_COLS, F.lit(0).alias("v")).write.mode("errorifexists").partitionBy("p", "v").parquet(root)
+            # Predicates are a bounded vocabulary, so their list is small.
+            preds = [r[0] for r in self.spark.read.schema(VERSIONED_QUAD_SCHEMA).parquet(root).select("p").distinct().collect()]
+            return self._read_graph(root, {p: 0 for p in preds}, 1)
+        _, root, versions, version = stored
+        rw.changed.select(*QUAD_COLS, F.lit(version).alias("v")).write.mode("append").partitionBy("p", "v").parquet(root)
+        return self._read_graph(root, {**versions, **{p: version for p in rw.preds}}, version + 1)
+
+    def _read_graph(self, root: str, versions: dict, next_version: int) -> DataFrame:
+        latest = F.create_map(*[F.lit(x) for p, v in sorted(versions.items()) for x in (p, v)])
+        df = self.spark.read.schema(VERSIONED_QUAD_SCHEMA).parquet(root)
+        df = df.where(F.col("v") == F.element_at(latest, F.col("p"))).select(*QUAD_COLS)
+        self._graphs[id(df)] = (df, root, versions, next_version)
+        return df
+
     def empty_quads(self) -> DataFrame:
         return self.spark.createDataFrame([], QUAD_SCHEMA)
 

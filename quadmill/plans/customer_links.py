@@ -323,10 +323,11 @@ def customer_stage(ctx: Context, graph: DataFrame, identifier_quads: DataFrame |
     """
     cfg = ctx.cfg
 
+    g = graph
+
     def step(rw: G.Rewrite, name: str) -> DataFrame:
-        return ctx.stage(rw.graph, name)
+        return ctx.stage_rewrite(g, rw, name)
 
-    g = graph
     if identifier_quads is not None:
         g = step(rekey_phone_owners(g, identifier_quads, cfg), "rekey-phones")
     g = step(prune_string_uids(g), "prune-uids")

@@ -39,7 +39,7 @@ STAGES = ["lines", "contact_points", "events", "staff", "cases", "invoices", "of
 
 def _steps(ctx: Context, g: DataFrame, rewrites: list) -> DataFrame:
     for name, fn in rewrites:
-        g = ctx.stage(fn(g).graph, name)
+        g = ctx.stage_rewrite(g, fn(g), name)
     return g
 
 
@@ -56,7 +56,7 @@ def run_stage(ctx: Context, name: str, graph: DataFrame) -> DataFrame:
     if name == "contact_points":
         ids = ctx.stage(P.customer_ids(ctx).quads, "customer-ids")
         g = add(P.telephones(ctx).quads, P.emails(ctx).quads, ids)
-        return ctx.stage(CL.rekey_phone_owners(g, ids, cfg).graph, "rekey-phones")
+        return ctx.stage_rewrite(g, CL.rekey_phone_owners(g, ids, cfg), "rekey-phones")
     if name == "events":
         return add(EV.request_events(ctx).quads, EV.order_events(ctx).quads, EV.intervention_events(ctx).quads)
     if name == "staff":
