@@ -113,17 +113,19 @@ class Context:
         if stored is None or stored[0] is not before or rw.preds is None or rw.changed is None:
             root = run_folder(self.spark, name)
             rw.graph.select(*QUAD_COLS, F.lit(0).alias("v")).write.mode("errorifexists").partitionBy("p", "v").parquet(root)
-            # Predicates are a bounded vocabulary, so their list is small.
-            preds = [r[0] for r in self.spark.read.schema(VERSIONED_QUAD_SCHEMA).parquet(root).select("p").distinct().collect()]
-            return self._read_graph(root, {p: 0 for p in preds}, 1)
+            return self._read_graph(root, {}, 1)
         _, root, versions, version = stored
         rw.changed.select(*QUAD_COLS, F.lit(version).alias("v")).write.mode("append").partitionBy("p", "v").parquet(root)
         return self._read_graph(root, {**versions, **{p: version for p in rw.preds}}, version + 1)
 
     def _read_graph(self, root: str, versions: dict, next_version: int) -> DataFrame:
-        latest = F.create_map(*[F.lit(x) for p, v in sorted(versions.items()) for x in (p, v)])
+        """The stored graph at ``root``: each predicate at its version in ``versions``, others at 0."""
         df = self.spark.read.schema(VERSIONED_QUAD_SCHEMA).parquet(root)
-        df = df.where(F.col("v") == F.element_at(latest, F.col("p"))).select(*QUAD_COLS)
+        latest = F.lit(0)
+        if versions:
+            overrides = F.create_map(*[F.lit(x) for p, v in sorted(versions.items()) for x in (p, v)])
+            latest = F.coalesce(F.element_at(overrides, F.col("p")), F.lit(0))
+        df = df.where(F.col("v") == latest).select(*QUAD_COLS)
         self._graphs[id(df)] = (df, root, versions, next_version)
         return df
 
