@@ -382,8 +382,9 @@ def relink_order_lines_report(spark: SparkSession, root: str) -> DataFrame:
     base = ctx.stage(M.union_all([lq, offers_orders(ctx).quads]).distinct(), "sales-graph")
     after = relink_stubs(base, cfg, V.PROV + "wasDerivedFrom", "orders", V.DOC + "PurchaseOrder",
                          cfg.crm + "Invoiceline", V.DCT + "isPartOf").graph
-    subj = _id_of(lq, "x", "line_id").select("x", F.col("line_id").cast("long"))
-    rel = _relinked(after, V.DCT + "isPartOf", V.DOC + "PurchaseOrder", cfg, subj, "line_id")
+    subj = _id_of(lq, "x", "line_id").join(G.typed(lq, cfg.crm + "Invoiceline", None, "x"), ["g", "x"], "left_semi")
+    rel = _relinked(after, V.DCT + "isPartOf", V.DOC + "PurchaseOrder", cfg,
+                    subj.select("x", F.col("line_id").cast("long")), "line_id")
     rows = LN.distinct_invoice_lines(ctx).where(F.col("order_id").isNotNull()).select("line_id", "order_id")
     return rows.join(rel, "line_id", "left").select("line_id", "order_id", F.coalesce("relinked", F.lit(False)).alias("relinked"))
 
