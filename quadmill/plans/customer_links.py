@@ -38,15 +38,19 @@ def rekey_phone_owners(quads: DataFrame, crosswalk_quads: DataFrame, cfg: V.Migr
     The crosswalk comes from the identifier job's own output (number
     reference -> row key), never from the merged graph, where both key
     spaces share one IRI pattern; so a phone cannot gain a second customer
-    through a row key that equals another customer's number.  Run it once.
+    through a row key that equals another customer's number.  Every
+    row-key link is removed; a customer without a number has no reference,
+    so its phones are left without an owner link rather than pointing at
+    whichever customer's number equals the row key.  Run it once.
     """
     prefix = cfg.iri("customers")
     refs = G.identifiers(crosswalk_quads).where(F.col("s").startswith(prefix))
     xw = refs.select("g", F.concat(F.lit(prefix), F.col("id")).alias("old"), F.col("s").alias("new"))
     phones = G.typed(quads, V.VCARD + "Telephone", None, "x")
-    hits = G.edges(quads, HAS_PHONE, None, "x", "old").where(F.col("old").startswith(prefix))
-    hits = hits.join(phones, ["g", "x"], "left_semi").join(xw, ["g", "old"])
-    removed = hits.select(*G.iri_quad("g", "x", HAS_PHONE, "old"))
+    owned = G.edges(quads, HAS_PHONE, None, "x", "old").where(F.col("old").startswith(prefix))
+    owned = owned.join(phones, ["g", "x"], "left_semi")
+    hits = owned.join(xw, ["g", "old"])
+    removed = owned.select(*G.iri_quad("g", "x", HAS_PHONE, "old"))
     added = hits.select(*G.iri_quad("g", "x", HAS_PHONE, "new"))
     return G.apply(quads, removed, added, [HAS_PHONE])
 
@@ -165,7 +169,8 @@ def rekey_phone_owners_report(spark: SparkSession, root: str) -> DataFrame:
     cg = CustomerGraphs(ctx)
     after = rekey_phone_owners(cg.union("telephones", "customer_ids"), cg.get("customer_ids"), ctx.cfg).graph
     links = G.edges(after, HAS_PHONE, None, "x", "o").select("x", _suffix("o").cast("long").alias("customer_number"))
-    return _phone_rows(ctx, "KLA").join(links, "x").select("owner_id", "area_code", "number", "type_id", "customer_number")
+    return _phone_rows(ctx, "KLA").join(links, "x", "left").select(
+        "owner_id", "area_code", "number", "type_id", "customer_number")
 
 
 def prune_string_uids_report(spark: SparkSession, root: str) -> DataFrame:
@@ -215,7 +220,9 @@ def _phones_report(spark: SparkSession, root: str, kind: str) -> DataFrame:
         xw = entity_crosswalk(base, cfg, res, cls)
     after = attach(base, xw, HAS_PHONE, V.VCARD + "Telephone").graph
     att = _attached(after, HAS_PHONE, cls)
-    return _phone_rows(ctx, kind).join(att, "x").select("data_id", "area_code", "number", "type_id").distinct()
+    # One row per phone node and entity: phones that differ only in columns not shown stay apart.
+    return _phone_rows(ctx, kind).join(att.select("x", "data_id").distinct(), "x").select(
+        "data_id", "area_code", "number", "type_id")
 
 
 def _emails_report(spark: SparkSession, root: str, kind: str) -> DataFrame:
