@@ -17,6 +17,7 @@ def one_col(spark, values, expr, kind="string"):
 
 
 def test_phone_keeps_digits_only(spark):
+    # Made-up phone numbers for the test.
     df = spark.createDataFrame(
         [("03", "/123.45.67"), (None, "+32 (0)3 123 45 67"), (None, None), ("0475", "bel na 18u")], "a string, n string"
     )
@@ -25,11 +26,13 @@ def test_phone_keeps_digits_only(spark):
 
 
 def test_email_removes_all_whitespace_and_keeps_case(spark):
+    # Made-up addresses for the test.
     got = one_col(spark, [" Jan.Peeters@Example.be ", "a\tb\nc\x0bd\x0ce@x", "   "], C.clean_email)
     assert got == ["mailto:Jan.Peeters@Example.be", "mailto:abcde@x", "mailto:"]
 
 
 def test_vat_number_keeps_ascii_word_characters(spark):
+    # Made-up VAT numbers for the test.
     got = one_col(spark, ["be 0123.456.789", "BE_01-23", "ßé12", None], C.clean_vat_number)
     assert got == ["be0123456789", "BE_0123", "12", None]
 
