@@ -115,25 +115,25 @@ def codelist_by_class(spark: SparkSession, root: str) -> DataFrame:
     """Key-to-entity maps read from the graphs: VAT rates, countries, languages and employees.
 
     The first three come from the code-list graph; employees come from the
-    converted staff in the business graph, keyed by first name (lowest
-    entity per name).
+    converted staff in the business graph, keyed by exact first name: a
+    name held by several staff rows maps to the one with the lowest staff id.
     """
     ctx = context(spark, root)
     people = employees(ctx).quads
-    staff_codes = L.codes_by_class(people, V.PERSON + "Person", V.FOAF + "firstName")
+    # A first name resolves to the employee with the lowest staff id, as in every job that looks staff up by name.
+    ids = G.identifiers(people).select(F.col("s").alias("iri"), F.col("id").cast("long").alias("staff_id"))
+    names = G.values(people, V.FOAF + "firstName", None, "iri", "key").select("g", "iri", "key")
+    named = names.join(G.typed(people, V.PERSON + "Person", None, "iri"), ["g", "iri"], "left_semi").join(ids, "iri")
+    staff_codes = named.groupBy("key").agg(F.min(F.struct("staff_id", "iri")).alias("m")).select(
+        "key", F.col("m.iri").alias("iri"), F.col("m.staff_id").alias("staff_id"))
     parts = [
         ctx.vat_codes.withColumn("codelist", F.lit("vat_rate")),
         ctx.countries.withColumn("codelist", F.lit("country")),
         ctx.languages.withColumn("codelist", F.lit("language")),
         ctx.ways_of_entry.withColumn("codelist", F.lit("way_of_entry")),
-        staff_codes.withColumn("codelist", F.lit("employee")),
     ]
-    out = M.union_all([p.select("codelist", "key", "iri") for p in parts])
-    ids = G.identifiers(people).select(F.col("s").alias("iri"), F.col("id").alias("_sid"))
-    out = out.join(ids, "iri", "left").select(
-        "codelist", "key", "iri", F.col("_sid").cast("long").alias("staff_id")
-    )
-    return out
+    codes = M.union_all([p.select("codelist", "key", "iri", F.lit(None).cast("long").alias("staff_id")) for p in parts])
+    return codes.unionByName(staff_codes.select(F.lit("employee").alias("codelist"), "key", "iri", "staff_id"))
 
 
 def codelist_labels(spark: SparkSession, root: str) -> DataFrame:
