@@ -16,6 +16,7 @@ from quadmill.llm.text import SPACES, read_table
 MIN_SITES = 10
 MAX_SHARE = 0.5
 SKETCH_BITS = 12
+SALTS = 32
 # Five standard errors of a sketch with 2^12 registers; one site at least.
 BAND = 5 * 1.04 / 2 ** (SKETCH_BITS / 2)
 
@@ -26,15 +27,27 @@ def line_hashes(text: Column) -> Column:
     return F.transform(lines, lambda x: F.xxhash64(x))
 
 
+def only(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``rows`` whose line is among ``lines``, joined on line and salt so that a very common line spreads out."""
+    salted = lines.select("line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).cast("long").alias("salt"))
+    return rows.join(salted, ["line", "salt"], "left_semi").drop("salt")
+
+
+def salt(text: str) -> Column:
+    return F.pmod(F.xxhash64(text), F.lit(SALTS)).alias("salt")
+
+
 def spread_lines(docs: DataFrame, text: str, site: str, min_sites: int) -> DataFrame:
     """Hashes (column ``line``) of the lines found on ``min_sites`` sites or more."""
-    lines = docs.select(F.col(site).cast("string").alias("site"), F.explode(line_hashes(F.col(text))).alias("line"))
+    lines = docs.select(
+        F.col(site).cast("string").alias("site"), salt(text), F.explode(line_hashes(F.col(text))).alias("line")
+    )
     estimated = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"))
     margin = max(1.0, BAND * min_sites)
     wide = estimated.where(F.col("sites") >= min_sites - margin)
     sure = wide.where(F.col("sites") > min_sites + margin).select("line")
     near = wide.where(F.col("sites") <= min_sites + margin).select("line")
-    pairs = lines.join(near, "line", "left_semi").distinct()
+    pairs = only(lines, near).distinct()
     exact = pairs.groupBy("line").agg(F.count("site").alias("sites")).where(F.col("sites") >= min_sites)
     return sure.unionByName(exact.select("line"))
 
@@ -57,8 +70,8 @@ def drop_spread_lines(
     keys are treated alike, since a line's fate depends on the line alone.
     """
     spread = spread_lines(docs, text, site, min_sites)
-    held = docs.select(F.col(key).alias("doc"), F.explode(line_hashes(F.col(text))).alias("line"))
-    marked = held.join(spread, "line", "left_semi").groupBy("doc").agg(F.collect_set("line").alias("spread"))
+    held = docs.select(F.col(key).alias("doc"), salt(text), F.explode(line_hashes(F.col(text))).alias("line"))
+    marked = only(held, spread).groupBy("doc").agg(F.collect_set("line").alias("spread"))
 
     kept = [c for c in docs.columns if c != "lines"]
     rows = docs.select(F.struct(*kept).alias("row"), F.col(key).alias("doc"))
