@@ -65,3 +65,10 @@ def prefix_hash(data: np.ndarray) -> np.ndarray:
 def span_hash(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hash of each span, whatever its place."""
     return (prefix[ends] - prefix[starts]) * inverse_powers(len(prefix))[starts]
+
+
+def bucket_spans(keys: np.ndarray, n: int) -> list[tuple[int, int]]:
+    """Where each of ``n`` equal ranges of 64-bit keys lies in the sorted ``keys``."""
+    starts = np.array([(i << 64) // n for i in range(n)], dtype=np.uint64)
+    cuts = [*np.searchsorted(keys, starts).tolist(), len(keys)]
+    return list(zip(cuts[:-1], cuts[1:]))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadmill.llm.byte_text import blocks, prefix_hash, span_hash, word_spans
+from quadmill.llm.byte_text import blocks, bucket_spans, prefix_hash, span_hash, word_spans
 from quadmill.llm.shingles import LETTER, LOWER, mixed
 from quadmill.llm.text import read_table
 
@@ -75,9 +75,7 @@ def requests(n_buckets: int):
         learns = ~np.asarray(table["held_out"].combine_chunks().to_numpy(zero_copy_only=False), dtype=bool)
         learns = np.repeat(learns, np.diff(bounds))
         counts = np.bincount(np.searchsorted(keys, np.concatenate((tokens[learns], pairs[learns]))), minlength=len(keys))
-        cuts = np.searchsorted(keys, bucket_starts(n_buckets))
-        cuts = np.append(cuts, len(keys))
-        spans = list(zip(cuts[:-1], cuts[1:]))
+        spans = bucket_spans(keys, n_buckets)
         return pa.table(
             {
                 "bucket": pa.array(range(n_buckets), type=pa.int64()),
@@ -90,10 +88,6 @@ def requests(n_buckets: int):
     return run
 
 
-def bucket_starts(n: int) -> np.ndarray:
-    return np.array([(i << 64) // n for i in range(n)], dtype=np.uint64)
-
-
 def unpack(column: pa.ChunkedArray) -> list[np.ndarray]:
     return [np.frombuffer(zlib.decompress(x.as_buffer()), dtype="<u4") for x in column]
 

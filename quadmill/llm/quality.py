@@ -161,6 +161,12 @@ def judge(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES) ->
     return judged.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "quality"], "quality")
 
 
+def drop_low_quality(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The ``docs`` that keep to the base rule and to every threshold."""
+    judged = judge(docs.select(F.struct("*").alias("doc"), F.col(text).alias("text")), "text", rules)
+    return judged.where("quality.kept").select("doc.*")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of every document."""
     judged = judge(read_table(spark, folder, "documents").select("doc_id", "text"))
