@@ -29,7 +29,7 @@ def line_hashes(text: Column) -> Column:
 
 def only(rows: DataFrame, lines: DataFrame) -> DataFrame:
     """The ``rows`` whose line is among ``lines``, joined on line and salt so that a very common line spreads out."""
-    salted = lines.select("line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).cast("long").alias("salt"))
+    salted = lines.select("line", F.explode(F.expr(f"sequence(0L, {SALTS - 1}L)")).alias("salt"))
     return rows.join(salted, ["line", "salt"], "left_semi").drop("salt")
 
 
