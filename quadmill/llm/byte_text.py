@@ -67,6 +67,12 @@ def span_hash(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return (prefix[ends] - prefix[starts]) * inverse_powers(len(prefix))[starts]
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order, by a plain sort (``np.unique`` would hash them, which takes longer)."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def bucket_spans(keys: np.ndarray, n: int) -> list[tuple[int, int]]:
     """Where each of ``n`` equal ranges of 64-bit keys lies in the sorted ``keys``."""
     starts = np.array([(i << 64) // n for i in range(n)], dtype=np.uint64)

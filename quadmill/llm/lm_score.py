@@ -54,15 +54,17 @@ def shard_tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(tokens) if tokens else np.zeros(0, dtype=np.uint64)), np.concatenate(([0], np.cumsum(sizes)))
 
 
-def pair_keys(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The state each token is read in (the token before it, or START), and the key of state and token."""
+def pair_keys(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The key of each token and the state it is read in: the token before it, or START."""
     state = np.concatenate((tokens[-1:], tokens[:-1]))
     state[bounds[:-1]] = START
-    return state, mixed(state * np.uint64(3) + tokens) | PAIR
+    return mixed(state * np.uint64(3) + tokens) | PAIR
 
 
-def asked_keys(tokens: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    return np.unique(np.concatenate((tokens, pairs, [END])))
+def asked_keys(tokens: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """The sorted distinct keys, and where the tokens, the pairs and END lie among them."""
+    keys, place = np.unique(np.concatenate((tokens, pairs, [END])), return_inverse=True)
+    return keys, place[: len(tokens)], place[len(tokens) : -1], int(place[-1])
 
 
 def requests(n_buckets: int):
@@ -70,11 +72,11 @@ def requests(n_buckets: int):
 
     def run(table: pa.Table) -> pa.Table:
         tokens, bounds = shard_tokens(table["text"])
-        _, pairs = pair_keys(tokens, bounds)
-        keys = asked_keys(tokens, pairs)
+        pairs = pair_keys(tokens, bounds)
+        keys, token_at, pair_at, _ = asked_keys(tokens, pairs)
         learns = ~np.asarray(table["held_out"].combine_chunks().to_numpy(zero_copy_only=False), dtype=bool)
         learns = np.repeat(learns, np.diff(bounds))
-        counts = np.bincount(np.searchsorted(keys, np.concatenate((tokens[learns], pairs[learns]))), minlength=len(keys))
+        counts = np.bincount(np.concatenate((token_at[learns], pair_at[learns])), minlength=len(keys))
         spans = bucket_spans(keys, n_buckets)
         return pa.table(
             {
@@ -118,13 +120,12 @@ def scores(docs: pa.Table, counts: pa.Table) -> pa.Table:
     counts = counts.sort_by("bucket")
     total, types = (sum(counts[c].to_pylist()) for c in ("tokens", "types"))
     tokens, bounds = shard_tokens(docs["text"])
-    state, pairs = pair_keys(tokens, bounds)
-    keys = asked_keys(tokens, pairs)
-    weights = np.concatenate(unpack(counts["counts"]))
-    seen = lambda x: weights[np.searchsorted(keys, x)].astype(float)
-    word, pair = seen(tokens), seen(pairs)
-    # A state's count; a text starts as often as it ends.
-    history = seen(np.where(state == START, END, state))
+    _, token_at, pair_at, end_at = asked_keys(tokens, pair_keys(tokens, bounds))
+    weights = np.concatenate(unpack(counts["counts"])).astype(float)
+    word, pair = weights[token_at], weights[pair_at]
+    # The count of the state each token is read in; a text starts as often as it ends.
+    history = np.concatenate((word[-1:], word[:-1]))
+    history[bounds[:-1]] = weights[end_at]
     known = word > 0
     base = np.log10((word + 0.1) / (total + 0.1 * (types + 1)))
     root = np.where(known, word - DISCOUNT, DISCOUNT * max(types, 1)) / max(total, 1)
