@@ -61,31 +61,31 @@ def signatures(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
     return source.mapInArrow(run, f"doc {kind}, n long, sum1 long, sum2 long, signature array<int>")
 
 
-def region_keys() -> Column:
-    """Per tree, the hash of its signature order up to each depth."""
-    turned = F.concat("signature", "signature")
-    keys = lambda t: F.array(*[F.xxhash64(F.slice(turned, t * DEPTHS[0] + 1, d)) for d in DEPTHS])
-    return F.array(*[keys(t) for t in range(TREES)])
+def region_key(tree: int, depth: int) -> Column:
+    """Hash of a tree's order of the signature up to a depth; trees share no keys."""
+    start = tree * DEPTHS[0] + 1
+    turned = F.concat("signature", "signature") if start + depth > VALUES + 1 else F.col("signature")
+    return F.xxhash64(F.lit(tree), F.slice(turned, start, depth))
 
 
 def candidate_pairs(nodes: DataFrame, folder: str) -> DataFrame:
     """Pairs (a, b) of nodes that meet in the forest."""
-    rows = nodes.select("doc", F.posexplode(region_keys()).alias("tree", "keys"))
-    crowds = rows.groupBy("tree", F.col("keys")[0].alias("at")).agg(F.count("*").alias("n")).where("n > 1")
-    crowds = materialize(crowds, f"{folder}/crowds")
-    met = rows.withColumn("at", F.col("keys")[0]).join(crowds, ["tree", "at"]).drop("at")
-    met = materialize(met, f"{folder}/met")
-    central = met.groupBy("doc").agg(F.sum("n").alias("central"))
-    rows = materialize(met.drop("n").join(central, "doc"), f"{folder}/depth0")
+    kept = nodes.select("doc", F.explode(F.array(*[region_key(t, DEPTHS[0]) for t in range(TREES)])).alias("at"))
+    crowds = materialize(kept.groupBy("at").agg(F.count("*").alias("n")).where("n > 1"), f"{folder}/crowds")
+    # From here on only documents that share a region with others.
+    central = materialize(kept.join(crowds, "at").groupBy("doc").agg(F.sum("n").alias("central")), f"{folder}/central")
+    keys = F.array(*[F.array(*[region_key(t, d) for d in DEPTHS]) for t in range(TREES)])
+    rows = nodes.join(central, "doc").select("doc", "central", F.explode(keys).alias("keys"))
+    rows = materialize(rows, f"{folder}/depth0")
 
     pairs = []
     for depth in range(len(DEPTHS)):
         rows = rows.withColumn("at", F.col("keys")[depth])
         hub = lambda j: F.max_by("doc", F.struct("central", F.xxhash64("doc", F.lit(j)))).alias(f"hub{j}")
-        regions = rows.groupBy("tree", "at").agg(F.count("*").alias("n"), *[hub(j) for j in range(HUBS)]).where("n > 1")
+        regions = rows.groupBy("at").agg(F.count("*").alias("n"), *[hub(j) for j in range(HUBS)]).where("n > 1")
         regions = materialize(regions, f"{folder}/regions{depth}")
-        sized = rows.join(regions, ["tree", "at"])
-        small = sized.where(F.col("n") <= SMALL_REGION).groupBy("tree", "at").agg(F.sort_array(F.collect_list("doc")).alias("all"))
+        sized = rows.join(regions, "at")
+        small = sized.where(F.col("n") <= SMALL_REGION).groupBy("at").agg(F.sort_array(F.collect_list("doc")).alias("all"))
         first = small.select("all", F.posexplode("all").alias("i", "a"))
         pairs.append(first.select("a", F.explode(F.slice("all", F.col("i") + 2, SMALL_REGION)).alias("b")))
         large = sized.where(F.col("n") > SMALL_REGION)
@@ -93,7 +93,7 @@ def candidate_pairs(nodes: DataFrame, folder: str) -> DataFrame:
         pairs.append(
             large.select("doc", hubs).where("doc <> hub").select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b"))
         )
-        rows = large.select("doc", "tree", "keys", "central")
+        rows = large.select("doc", "keys", "central")
         if depth + 1 < len(DEPTHS):
             rows = materialize(rows, f"{folder}/depth{depth + 1}")
     found = pairs[0]
@@ -121,7 +121,9 @@ def confirmed(pairs: DataFrame, docs: DataFrame, key: str, text: str, size: int,
     """The pairs with 100 * intersection >= percent * union, on full shingle sets."""
     kind = docs.schema[key].dataType.simpleString()
     asked = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    texts = docs.select(F.col(key).alias("doc"), F.col(text).cast("string").alias("text")).join(asked, "doc", "left_semi")
+    texts = docs.select(F.col(key).alias("doc"), F.col(text).cast("string").alias("text"))
+    # The ids grow with the documents, so they are never broadcast.
+    texts = texts.join(asked.hint("merge"), "doc", "left_semi")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
