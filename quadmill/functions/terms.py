@@ -17,12 +17,14 @@ def _col(c) -> Column:
 
 
 def key_text(*parts) -> Column:
-    """Join key parts with '|', spelling a NULL part as '\\N' so it stays distinct.
+    """Join key parts with '|', spelling a NULL part as '\\N'.
+
+    Backslashes and bars inside a part are escaped, so different keys never give one text.
 
     A ``str`` part is a fixed role name; a ``Column`` part is a key column.
     """
     cols = [F.lit(p) if isinstance(p, str) else p for p in parts]
-    return F.concat_ws("|", *[F.coalesce(c.cast("string"), F.lit("\\N")) for c in cols])
+    return F.concat_ws("|", *[F.coalesce(F.regexp_replace(c.cast("string"), r"([\\|])", r"\\$1"), F.lit("\\N")) for c in cols])
 
 
 def mint_uuid(namespace: str, resource: str, *key_parts) -> Column:

@@ -1,5 +1,4 @@
-"""Lookups: code lists read from the graph, name-keyed staff, party roles and
-size-checked broadcasts.
+"""Lookups: code lists read from the graph, name-keyed staff and party roles.
 
 A code list becomes a two-column ``(key, iri)`` DataFrame with one row per
 key (the lowest IRI wins), so a left join never multiplies rows.
@@ -14,16 +13,6 @@ from quadmill import config as V
 from quadmill.operators import graph as G
 
 
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint for a side proven small by counting it; otherwise the plain side.
-
-    Above the bound the join falls back to a shuffle join, so a lookup table
-    that grows with the data never has to fit in one executor.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def codes_by_class(quads: DataFrame, cls: str, key_pred: str = V.DCT + "identifier", graph: str | None = None) -> DataFrame:
     """``(key, iri)`` for subjects of class ``cls``, keyed by ``key_pred``; lowest IRI per key."""
     keys = G.values(quads, key_pred, graph, "iri", "key").select("g", "iri", "key")
@@ -47,17 +36,14 @@ def labels_by_scheme(quads: DataFrame, scheme: str, graph: str | None = None) ->
     return concepts.join(labels, "iri").groupBy("key", "lang").agg(F.min("label").alias("label"))
 
 
-def resolve(df: DataFrame, key: Column, codes: DataFrame, out: str, max_rows: int | None = None) -> DataFrame:
+def resolve(df: DataFrame, key: Column, codes: DataFrame, out: str) -> DataFrame:
     """Left join a code list on ``key`` (compared as text) and add its IRI as ``out``.
 
-    With ``max_rows`` the code list is counted first and broadcast only
-    within that bound; without it the caller vouches that the list is small
-    by construction (a configured code list).
+    Code lists come from configuration, so they are small by construction and broadcast.
     """
     codes = codes.select(F.col("key").alias(f"_{out}_key"), F.col("iri").alias(out))
-    codes = checked_broadcast(codes, max_rows) if max_rows is not None else F.broadcast(codes)
     df = df.withColumn(f"_{out}_key", key.cast("string"))
-    return df.join(codes, f"_{out}_key", "left").drop(f"_{out}_key")
+    return df.join(F.broadcast(codes), f"_{out}_key", "left").drop(f"_{out}_key")
 
 
 def staff_by_first_name(staff: DataFrame) -> DataFrame:
@@ -84,8 +70,3 @@ def party_role(docs: DataFrame, parties: DataFrame, kind: str, customer: str, po
     )
     cond = (F.col(customer) == F.col(f"_{out}_parent")) & (F.col(position) == F.col(f"_{out}_pos"))
     return docs.join(role, cond, "left").drop(f"_{out}_parent", f"_{out}_pos")
-
-
-def in_list(c: Column, ids: tuple[int, ...]) -> Column:
-    """The code where it is one of ``ids``, else NULL."""
-    return F.when(c.isin(*ids), c)

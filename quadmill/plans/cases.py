@@ -265,17 +265,20 @@ def purge_old_cases(quads: DataFrame) -> G.Rewrite:
 
 def convert_request_cases(spark: SparkSession, root: str) -> DataFrame:
     """One case per request chain row: request, EUR offer and order, and each EUR invoice."""
-    return request_cases(context(spark, root)).rows
+    ctx = context(spark, root)
+    return ctx.written(request_cases(ctx))
 
 
 def convert_intervention_cases(spark: SparkSession, root: str) -> DataFrame:
     """One case per repair job and each invoice issued for it."""
-    return intervention_cases(context(spark, root)).rows
+    ctx = context(spark, root)
+    return ctx.written(intervention_cases(ctx))
 
 
 def convert_invoice_cases(spark: SparkSession, root: str) -> DataFrame:
     """One case per stand-alone invoice (no offer, no repair, not a deposit invoice)."""
-    return invoice_cases(context(spark, root)).rows
+    ctx = context(spark, root)
+    return ctx.written(invoice_cases(ctx))
 
 
 def moved_parts(rewrite: G.Rewrite, quads: DataFrame) -> DataFrame:

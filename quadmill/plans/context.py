@@ -93,7 +93,7 @@ class Context:
         """
         path = run_folder(self.spark, name)
         if df.columns == QUAD_COLS:
-            df.write.mode("errorifexists").partitionBy("p").parquet(path)
+            store_quads(df, path)
             return self.spark.read.schema(STORED_QUAD_SCHEMA).parquet(path).select(*QUAD_COLS)
         return materialize(df, path)
 
@@ -112,10 +112,11 @@ class Context:
         stored = self._graphs.get(id(before))
         if stored is None or stored[0] is not before or rw.preds is None or rw.changed is None:
             root = run_folder(self.spark, name)
-            rw.graph.select(*QUAD_COLS, F.lit(0).alias("v")).write.mode("errorifexists").partitionBy("p", "v").parquet(root)
+            first = rw.graph.select(*QUAD_COLS, F.lit(0).alias("v")).hint("rebalance", "p")
+            first.write.mode("errorifexists").partitionBy("p", "v").parquet(root)
             return self._read_graph(root, {}, 1)
         _, root, versions, version = stored
-        rw.changed.select(*QUAD_COLS, F.lit(version).alias("v")).write.mode("append").partitionBy("p", "v").parquet(root)
+        rw.changed.select(*QUAD_COLS, F.lit(version).alias("v")).hint("rebalance", "p").write.mode("append").partitionBy("p", "v").parquet(root)
         return self._read_graph(root, {**versions, **{p: version for p in rw.preds}}, version + 1)
 
     def _read_graph(self, root: str, versions: dict, next_version: int) -> DataFrame:
@@ -129,6 +130,14 @@ class Context:
         self._graphs[id(df)] = (df, root, versions, next_version)
         return df
 
+    def written(self, job: JobOutput) -> DataFrame:
+        """Store the job's statements and rejects in the shared work folder; return its rows."""
+        folder = run_folder(self.spark, job.name)
+        store_quads(job.quads, f"{folder}/quads")
+        if job.rejects is not None:
+            job.rejects.write.mode("errorifexists").parquet(f"{folder}/rejects")
+        return job.rows
+
     def empty_quads(self) -> DataFrame:
         return self.spark.createDataFrame([], QUAD_SCHEMA)
 
@@ -136,6 +145,11 @@ class Context:
         return self.spark.createDataFrame([], REJECT_SCHEMA)
 
 
+def store_quads(quads: DataFrame, path: str) -> None:
+    """Write quads partitioned by predicate, in few files each: predicates are gathered first, large ones split."""
+    quads.hint("rebalance", "p").write.mode("errorifexists").partitionBy("p").parquet(path)
+
+
 def context(spark: SparkSession, root: str, cfg: V.MigrationConfig | None = None) -> Context:
     return Context(spark, tables(spark, root), cfg or V.MigrationConfig())
 

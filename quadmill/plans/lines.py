@@ -175,19 +175,23 @@ def unit_descriptions(spark: SparkSession, root: str) -> DataFrame:
 
 def convert_calculation_lines(spark: SparkSession, root: str) -> DataFrame:
     """One calculation line per offer line, with its amount and currency."""
-    return calculation_lines(context(spark, root)).rows
+    ctx = context(spark, root)
+    return ctx.written(calculation_lines(ctx))
 
 
 def convert_offer_lines(spark: SparkSession, root: str) -> DataFrame:
     """Offer lines with position, description, amount, resolved VAT rate and offer link."""
-    return offer_lines(context(spark, root)).rows
+    ctx = context(spark, root)
+    return ctx.written(offer_lines(ctx))
 
 
 def convert_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
     """Invoice lines, one per line id, linked to their invoice and originating order."""
-    return invoice_lines(context(spark, root)).rows
+    ctx = context(spark, root)
+    return ctx.written(invoice_lines(ctx))
 
 
 def convert_supplements(spark: SparkSession, root: str) -> DataFrame:
     """Supplements of EUR invoices as invoice lines with a generated description."""
-    return supplements(context(spark, root)).rows
+    ctx = context(spark, root)
+    return ctx.written(supplements(ctx))

@@ -30,7 +30,7 @@ from quadmill.plans import lines as LN
 from quadmill.plans import parties as P
 from quadmill.plans import sales as S
 from quadmill.plans import staff as ST
-from quadmill.plans.context import Context, context
+from quadmill.plans.context import Context, context, store_quads
 from quadmill.session import run_folder
 
 STAGES = ["lines", "contact_points", "events", "staff", "cases", "invoices", "offers", "requests",
@@ -111,6 +111,10 @@ def run_stage(ctx: Context, name: str, graph: DataFrame) -> DataFrame:
     raise ValueError(f"unknown stage {name}")
 
 
+# Name of the audit tables in the completion record.
+AUDIT = "audit"
+
+
 class Migration:
     """A migration run rooted at ``out``: stage outputs, the completion record and audit tables."""
 
@@ -133,11 +137,14 @@ class Migration:
 
     def _store(self, name: str, graph: DataFrame) -> tuple[str, int]:
         path = os.path.join(self.out, "stages", name, uuid.uuid4().hex[:12])
-        graph.write.mode("errorifexists").partitionBy("p").parquet(path)
+        store_quads(graph, path)
         n = self.spark.read.parquet(path).count()
+        self._record(name, path, n)
+        return path, n
+
+    def _record(self, name: str, path: str, n: int) -> None:
         record = self.spark.createDataFrame([(name, path, n)], "stage string, path string, statements long")
         record.write.mode("append").parquet(os.path.join(self.out, "completed"))
-        return path, n
 
     def graph_at(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path).select(*M.QUAD_COLS)
@@ -166,10 +173,18 @@ class Migration:
         return self.graph_at(done[STAGES[-1]][0])
 
     def write_audit(self) -> None:
-        ctx = self.ctx
-        AU.reject_rows(ctx).write.mode("errorifexists").parquet(os.path.join(self.out, "rejects"))
-        AU.unresolved_code_rows(ctx).write.mode("errorifexists").parquet(os.path.join(self.out, "unresolved_codes"))
-        G.graph_counts(self.final_graph()).write.mode("errorifexists").parquet(os.path.join(self.out, "graph_counts"))
+        """Write the audit tables in a folder of their own, recorded like a stage once all are there."""
+        if AUDIT in self.completed():
+            return
+        folder = os.path.join(self.out, AUDIT, uuid.uuid4().hex[:12])
+        tables = {
+            "rejects": AU.reject_rows(self.ctx),
+            "unresolved_codes": AU.unresolved_code_rows(self.ctx),
+            "graph_counts": G.graph_counts(self.final_graph()),
+        }
+        for name, table in tables.items():
+            table.write.mode("errorifexists").parquet(os.path.join(folder, name))
+        self._record(AUDIT, folder, len(tables))
 
 
 def migrate(spark: SparkSession, root: str, out: str | None = None, existing: DataFrame | None = None,
@@ -195,14 +210,16 @@ def restart_migration(spark: SparkSession, root: str) -> DataFrame:
     return Migration(ctx, out).run()
 
 
-def migrate_cases(spark: SparkSession, root: str, existing: DataFrame | None = None) -> DataFrame:
+def migrate_cases(
+    spark: SparkSession, root: str, existing: DataFrame | None = None, cfg: V.MigrationConfig | None = None
+) -> DataFrame:
     """The three case conversions as one stage, then parts moved from old cases and old cases purged.
 
     ``existing`` is the graph of an earlier migration that holds the old
     cases.  One row per step with the statements it removed and added and
     the size of the graph after it.
     """
-    ctx = context(spark, root)
+    ctx = context(spark, root, cfg)
     base = ctx.empty_quads() if existing is None else existing
     g = ctx.stage(M.union_all([base, CS.case_quads(ctx)]).distinct(), "cases-in")
     moved = CS.move_case_parts(g)

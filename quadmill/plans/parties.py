@@ -274,29 +274,35 @@ def buildings(ctx: Context) -> JobOutput:
 
 def convert_telephones(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned voice and fax numbers of known parties, linked to their owner."""
-    return telephones(context(spark, root)).rows
+    ctx = context(spark, root)
+    return ctx.written(telephones(ctx))
 
 
 def convert_emails(spark: SparkSession, root: str) -> DataFrame:
     """Up to two mailto addresses per party."""
-    return emails(context(spark, root)).rows
+    ctx = context(spark, root)
+    return ctx.written(emails(ctx))
 
 
 def convert_customer_ids(spark: SparkSession, root: str) -> DataFrame:
     """Crosswalk from customer number to party row key, for every customer."""
-    return customer_ids(context(spark, root)).rows
+    ctx = context(spark, root)
+    return ctx.written(customer_ids(ctx))
 
 
 def convert_customers(spark: SparkSession, root: str) -> DataFrame:
     """Customer cards with names, address, language, memo, keywords and identifiers."""
-    return customers(context(spark, root)).rows
+    ctx = context(spark, root)
+    return ctx.written(customers(ctx))
 
 
 def convert_contacts(spark: SparkSession, root: str) -> DataFrame:
     """Contact entities with position, parent number, names, address and language."""
-    return contacts(context(spark, root)).rows
+    ctx = context(spark, root)
+    return ctx.written(contacts(ctx))
 
 
 def convert_buildings(spark: SparkSession, root: str) -> DataFrame:
     """Building entities with position, parent number, names, address and language."""
-    return buildings(context(spark, root)).rows
+    ctx = context(spark, root)
+    return ctx.written(buildings(ctx))

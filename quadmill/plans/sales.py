@@ -33,7 +33,7 @@ def entity(cfg: V.MigrationConfig, resource: str, key) -> F.Column:
 def known_staff(ctx: Context, df: DataFrame, key: str, ids: str = "technician_ids") -> DataFrame:
     """``(key, technicians)``: distinct staff ids of the list that exist, ascending."""
     ex = df.select(key, F.explode(ids).alias("_sid")).where(F.col("_sid").isNotNull())
-    staff = L.checked_broadcast(ctx.t.staff.select(F.col("staff_id").alias("_sid")), ST.STAFF_ROWS)
+    staff = ctx.t.staff.select(F.col("staff_id").alias("_sid"))
     return ex.join(staff, "_sid", "left_semi").groupBy(key).agg(
         F.array_sort(F.collect_set("_sid")).alias("technicians")
     )
@@ -191,7 +191,7 @@ def requests(ctx: Context) -> JobOutput:
 def intervention_rows(ctx: Context) -> DataFrame:
     iv = ctx.t.interventions
     staff = ctx.t.staff.select(F.col("staff_id").alias("_e_id"), F.col("first_name").alias("_e_name"))
-    iv = iv.join(L.checked_broadcast(staff, ST.STAFF_ROWS), F.col("employee_id") == F.col("_e_id"), "left")
+    iv = iv.join(staff, F.col("employee_id") == F.col("_e_id"), "left")
     iv = ST.resolve_name(ctx, iv, "_e_name", "employee_staff_id")
     orders = ctx.t.offers.where(F.coalesce("ordered", F.lit(False))).select(F.col("offer_id").alias("_ord"))
     iv = iv.join(orders, F.col("origin_order_id") == F.col("_ord"), "left")
@@ -472,17 +472,20 @@ def inherit_request_source_report(spark: SparkSession, root: str) -> DataFrame:
 
 def convert_offers_orders(spark: SparkSession, root: str) -> DataFrame:
     """Offers, and orders for accepted offers, with parsed plan dates, delivery method and case."""
-    return offers_orders(context(spark, root)).rows
+    ctx = context(spark, root)
+    return ctx.written(offers_orders(ctx))
 
 
 def convert_requests(spark: SparkSession, root: str) -> DataFrame:
     """Requests after the cut-off with staff, way of entry, origin repair and case."""
-    return requests(context(spark, root)).rows
+    ctx = context(spark, root)
+    return ctx.written(requests(ctx))
 
 
 def convert_interventions(spark: SparkSession, root: str) -> DataFrame:
     """Repair jobs with crew, responsible employee, originating order, way of entry and case."""
-    return interventions(context(spark, root)).rows
+    ctx = context(spark, root)
+    return ctx.written(interventions(ctx))
 
 
 def parse_dirty_dates(spark: SparkSession, root: str) -> DataFrame:

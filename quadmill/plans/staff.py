@@ -18,7 +18,6 @@ from quadmill.operators import lookups as L
 from quadmill.operators import mapping as M
 from quadmill.plans.context import Context, JobOutput, context
 
-STAFF_ROWS = 1_000_000
 
 
 def employee_iri(cfg: V.MigrationConfig, staff_id) -> F.Column:
@@ -61,7 +60,7 @@ def employees(ctx: Context) -> JobOutput:
 
 def names(ctx: Context) -> DataFrame:
     """``(first_name, staff_id, ambiguous)`` size-checked for broadcasting."""
-    return L.checked_broadcast(L.staff_by_first_name(ctx.t.staff), STAFF_ROWS)
+    return L.staff_by_first_name(ctx.t.staff)
 
 
 def resolve_name(ctx: Context, df: DataFrame, col: str, out: str, ambiguous: str | None = None) -> DataFrame:
@@ -103,12 +102,14 @@ def working_hours(ctx: Context) -> JobOutput:
 
 def convert_employees(spark: SparkSession, root: str) -> DataFrame:
     """Staff as person entities with names, initials, kind and end date of former staff."""
-    return employees(context(spark, root)).rows
+    ctx = context(spark, root)
+    return ctx.written(employees(ctx))
 
 
 def convert_working_hours(spark: SparkSession, root: str) -> DataFrame:
     """Technical work per invoice and listed technician, resolved by exact first name."""
-    return working_hours(context(spark, root)).rows
+    ctx = context(spark, root)
+    return ctx.written(working_hours(ctx))
 
 
 def codelist_by_class(spark: SparkSession, root: str) -> DataFrame:

@@ -50,9 +50,3 @@ def public_graph(spark: SparkSession, cfg: V.MigrationConfig) -> DataFrame:
     """
     structs = [F.struct(*[F.lit(v).alias(c) for v, c in zip(row, QUAD_COLS)]) for row in _rows(cfg)]
     return spark.range(1).select(F.inline(F.array(*structs))).select(*QUAD_COLS)
-
-
-def size_bound(cfg: V.MigrationConfig) -> int:
-    """Upper bound on the statements of the code-list graph."""
-    return len(_rows(cfg))
-

@@ -22,3 +22,10 @@ def test_resumed_run_reaches_the_same_graph(spark, small_dir):
     a, b = whole.final_graph(), resumed.final_graph()
     assert a.count() > 0
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+    # A finished run can be called again, and so can one that stopped while writing its audit tables.
+    a.write.parquet(f"{out}/audit/left-over/rejects")
+    for _ in range(2):
+        again = MG.migrate(spark, small_dir, out=out)
+        assert again.completed()[MG.AUDIT][1] == 3
+        assert again.final_graph().exceptAll(a).count() == 0
