@@ -114,11 +114,23 @@ class Context:
             root = run_folder(self.spark, name)
             first = rw.graph.select(*QUAD_COLS, F.lit(0).alias("v")).hint("rebalance", "p")
             first.write.mode("errorifexists").partitionBy("p", "v").parquet(root)
+            self._record_versions(root, 0, [])
             return self._read_graph(root, {}, 1)
         _, root, versions, version = stored
         rw.changed.select(*QUAD_COLS, F.lit(version).alias("v")).hint("rebalance", "p").write.mode("append").partitionBy("p", "v").parquet(root)
+        self._record_versions(root, version, rw.preds)
         return self._read_graph(root, {**versions, **{p: version for p in rw.preds}}, version + 1)
 
+    def _record_versions(self, root: str, version: int, preds: list[str]) -> None:
+        """Note which predicates a rewrite replaced, so that any session can read the graph later."""
+        record = self.spark.range(1).select(F.lit(version).alias("v"), F.array(*map(F.lit, preds)).cast("array<string>").alias("preds"))
+        record.coalesce(1).write.mode("append").parquet(f"{root}-versions")
+
+    def open_graph(self, root: str) -> DataFrame:
+        """The graph that a chain of rewrites left at ``root``, in its latest version."""
+        records = sorted(self.spark.read.parquet(f"{root}-versions").collect(), key=lambda r: r.v)
+        return self._read_graph(root, {p: r.v for r in records for p in r.preds}, len(records))
+
     def _read_graph(self, root: str, versions: dict, next_version: int) -> DataFrame:
         """The stored graph at ``root``: each predicate at its version in ``versions``, others at 0."""
         df = self.spark.read.schema(VERSIONED_QUAD_SCHEMA).parquet(root)

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from quadmill import config as V
 from quadmill.operators import graph as G
 from quadmill.operators.mapping import QUAD_COLS, QUAD_SCHEMA
+from quadmill.plans import context as context_module
 from quadmill.plans import lines as LN
 from quadmill.plans import parties as P
 from quadmill.plans.context import context
+from quadmill.session import run_folder
 from quadmill.sources import turtle as TTL
 
 GRAPH = "http://mu.semte.ch/graphs/business"
@@ -22,6 +24,21 @@ def quads(spark, rows):
     return spark.createDataFrame([(GRAPH, *r) for r in rows], QUAD_SCHEMA)
 
 
+def test_a_new_session_reads_the_rewritten_graph(spark, small_dir, monkeypatch):
+    """Rewrites store only the predicates they change, and the result can be opened by its path alone."""
+    roots = []
+    monkeypatch.setattr(context_module, "run_folder", lambda s, name: roots.append(run_folder(s, name)) or roots[-1])
+    ctx = context_module.context(spark, small_dir)
+    graph = spark.createDataFrame([("g", "a", "p", "1", "literal", "", ""), ("g", "a", "q", "2", "literal", "", "")], QUAD_SCHEMA)
+    new = spark.createDataFrame([("g", "a", "q", "3", "literal", "", "")], QUAD_SCHEMA)
+    stored = ctx.stage_rewrite(graph, G.apply(graph, new, new, ["q"]), "rewrites")
+    last = ctx.stage_rewrite(stored, G.apply(stored, stored.where("p = 'q'"), new, ["q"]), "rewrites")
+    again = context_module.context(spark, small_dir).open_graph(roots[0])
+    assert sorted(r.o for r in again.collect()) == sorted(r.o for r in last.collect()) == ["1", "3"]
+    files = spark.read.parquet(roots[0]).select("p", "v").distinct().collect()
+    assert sorted(map(tuple, files)) == [("p", 0), ("q", 0), ("q", 1)]
+
+
 def test_turtle_lines_round_trip(spark):
     # Made-up values that exercise every escape: quotes, backslashes, line
     # breaks, tabs, non-ASCII text and an unchecked e-mail with spaces.
