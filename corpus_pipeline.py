@@ -16,10 +16,13 @@ from quadmill.session import materialize, run_folder
 
 # Whole texts travel to the Python workers, so few go at a time: each batch is held several times over.
 TEXTS_PER_BATCH = 1000
+BYTES_PER_BATCH = "8m"
 
 
 def small_batches(spark: SparkSession) -> None:
+    """Bound the rows and, for very long texts, the bytes that go to Python at once."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
