@@ -2,7 +2,8 @@
 
 Stages follow the dependencies between jobs: each adds the quads of its
 conversions to the graph of the previous stage, then applies the rewrites
-that must follow them, materializing after every rewrite.  A completed stage
+that must follow them.  All stages share one stored graph, to which every
+step appends only the statements it adds or changes.  A completed stage
 is recorded in ``{out}/completed``; a rerun reads that record and resumes
 after the last completed stage, so an interrupted run and an uninterrupted
 one reach the same graph.  Entity IRIs depend only on job, kind and legacy
@@ -30,7 +31,7 @@ from quadmill.plans import lines as LN
 from quadmill.plans import parties as P
 from quadmill.plans import sales as S
 from quadmill.plans import staff as ST
-from quadmill.plans.context import Context, context, store_quads
+from quadmill.plans.context import Context, context
 from quadmill.session import run_folder
 
 STAGES = ["lines", "contact_points", "events", "staff", "cases", "invoices", "offers", "requests",
@@ -48,7 +49,7 @@ def run_stage(ctx: Context, name: str, graph: DataFrame) -> DataFrame:
     cfg = ctx.cfg
 
     def add(*quads: DataFrame) -> DataFrame:
-        return ctx.stage(M.union_all([graph, *quads]).distinct(), f"{name}-in")
+        return ctx.stage_addition(graph, M.union_all(list(quads)), f"{name}-in")
 
     if name == "lines":
         return add(LN.calculation_lines(ctx).quads, LN.offer_lines(ctx).quads, LN.invoice_lines(ctx).quads,
@@ -127,40 +128,37 @@ class Migration:
     def spark(self) -> SparkSession:
         return self.ctx.spark
 
-    def completed(self) -> dict[str, tuple[str, int]]:
-        """Completed stages: name -> (stored graph, statements).  Small: one row per stage."""
+    def completed(self) -> dict[str, tuple[str, int, str | None]]:
+        """Completed stages: name -> (stored graph, statements, its version).  Small: one row per stage."""
         try:
             rows = self.spark.read.parquet(os.path.join(self.out, "completed")).collect()
         except AnalysisException:
             return {}
-        return {r["stage"]: (r["path"], r["statements"]) for r in rows}
+        return {r["stage"]: (r["path"], r["statements"], r["version"]) for r in rows}
 
-    def _store(self, name: str, graph: DataFrame) -> tuple[str, int]:
-        path = os.path.join(self.out, "stages", name, uuid.uuid4().hex[:12])
-        store_quads(graph, path)
-        n = self.spark.read.parquet(path).count()
-        self._record(name, path, n)
-        return path, n
-
-    def _record(self, name: str, path: str, n: int) -> None:
-        record = self.spark.createDataFrame([(name, path, n)], "stage string, path string, statements long")
+    def _record(self, name: str, path: str, n: int, version: str | None = None) -> None:
+        schema = "stage string, path string, statements long, version string"
+        record = self.spark.createDataFrame([(name, path, n, version)], schema)
         record.write.mode("append").parquet(os.path.join(self.out, "completed"))
 
-    def graph_at(self, path: str) -> DataFrame:
-        return self.spark.read.parquet(path).select(*M.QUAD_COLS)
+    def graph_after(self, stage: str) -> DataFrame:
+        path, _, version = self.completed()[stage]
+        return self.ctx.open_graph(path, version)
 
     def run(self, stop_after: str | None = None) -> DataFrame:
+        """Run the stages that are not completed yet, all on one stored graph."""
         done = self.completed()
-        graph = self.existing if self.existing is not None else self.ctx.empty_quads()
-        for name in STAGES:
-            if name in done:
-                graph = self.graph_at(done[name][0])
-            else:
-                path, _ = self._store(name, run_stage(self.ctx, name, graph))
-                graph = self.graph_at(path)
-                done[name] = (path, 0)
-            if name == stop_after:
-                break
+        ready = [name for name in STAGES if name in done]
+        if ready:
+            graph = self.graph_after(ready[-1])
+        else:
+            start = self.ctx.empty_quads() if self.existing is None else self.existing.distinct()
+            graph = self.ctx.store_graph(start, os.path.join(self.out, "graph"))
+        for name in STAGES[: STAGES.index(stop_after) + 1 if stop_after else None]:
+            if name not in done:
+                graph = run_stage(self.ctx, name, graph)
+                path, version = self.ctx.version_of(graph)
+                self._record(name, path, graph.count(), version)
         return self.status()
 
     def status(self) -> DataFrame:
@@ -169,8 +167,7 @@ class Migration:
         return self.spark.createDataFrame(rows, "stage string, completed boolean, statements long")
 
     def final_graph(self) -> DataFrame:
-        done = self.completed()
-        return self.graph_at(done[STAGES[-1]][0])
+        return self.graph_after(STAGES[-1])
 
     def write_audit(self) -> None:
         """Write the audit tables in a folder of their own, recorded like a stage once all are there."""

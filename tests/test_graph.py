@@ -35,8 +35,28 @@ def test_a_new_session_reads_the_rewritten_graph(spark, small_dir, monkeypatch):
     last = ctx.stage_rewrite(stored, G.apply(stored, stored.where("p = 'q'"), new, ["q"]), "rewrites")
     again = context_module.context(spark, small_dir).open_graph(roots[0])
     assert sorted(r.o for r in again.collect()) == sorted(r.o for r in last.collect()) == ["1", "3"]
-    files = spark.read.parquet(roots[0]).select("p", "v").distinct().collect()
-    assert sorted(map(tuple, files)) == [("p", 0), ("q", 0), ("q", 1)]
+    files = spark.read.parquet(roots[0]).select("p", "v").distinct().groupBy("p").count().collect()
+    assert sorted(map(tuple, files)) == [("p", 1), ("q", 2)]
+
+
+def test_additions_and_purges_leave_other_predicates_alone(spark, small_dir):
+    """Statements already held are not written again, and an earlier version can still be opened."""
+    row = lambda s, p, o: ("g", s, p, o, "literal", "", "")
+    make = lambda *rows: spark.createDataFrame(list(rows), QUAD_SCHEMA)
+    ctx = context(spark, small_dir)
+    root = run_folder(spark, "additions")
+    first = ctx.store_graph(make(row("a", "p", "1"), row("a", "q", "2")), root)
+    second = ctx.stage_addition(first, make(row("a", "q", "2"), row("b", "q", "3"), row("b", "q", "3")), "more")
+    assert sorted((r.s, r.p, r.o) for r in second.collect()) == [("a", "p", "1"), ("a", "q", "2"), ("b", "q", "3")]
+    gone = ctx.stage_rewrite(second, G.purge(second, spark.createDataFrame([("g", "b")], "g string, s string")), "purge")
+    assert sorted((r.s, r.p, r.o) for r in gone.collect()) == [("a", "p", "1"), ("a", "q", "2")]
+    none = ctx.stage_rewrite(gone, G.purge(gone, spark.createDataFrame([("g", "c")], "g string, s string")), "purge")
+    assert none is gone
+
+    stored = spark.read.parquet(root)
+    assert stored.where("p = 'p'").count() == 1 and stored.where("p = 'q'").count() == 3
+    again = context(spark, small_dir).open_graph(*ctx.version_of(second))
+    assert again.exceptAll(second).count() == 0 and again.count() == 3
 
 
 def test_turtle_lines_round_trip(spark):
