@@ -86,6 +86,9 @@ KEYS: dict[str, str | None] = {
     "deposits": "deposit_id",
 }
 
+# Columns that split a table for a parallel read; phones have no key of their own.
+SLICED_BY = {**KEYS, "phones": "owner_id"}
+
 
 def schema(name: str) -> T.StructType:
     return T.StructType.fromDDL(SCHEMAS[name])
@@ -108,11 +111,11 @@ def read_jdbc(
 ) -> DataFrame:
     """Read a legacy table from the operational database in parallel slices.
 
-    The table is split on its numeric key between ``bounds`` (looked up with
+    The table is split on its ``SLICED_BY`` column between ``bounds`` (looked up with
     one MIN/MAX query when not given), so each executor pulls one range.  The
     result is cast to the declared schema.
     """
-    key = KEYS.get(name)
+    key = SLICED_BY.get(name)
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", dbtable)
     for k, v in properties.items():
         reader = reader.option(k, v)
