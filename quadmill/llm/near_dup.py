@@ -9,6 +9,10 @@ regions over all trees: in a crowd of near copies those lie closest to the text
 that all copies come from.  So the pairs grow with the documents, whatever the
 size of a group.
 
+Splitting a region can part two documents that belong together.  So where a large
+region still holds several components, its documents are compared completely,
+by a join on their rarest shingles that leaves out pairs of one component.
+
 Documents with equal shingle sets are one node from the start.  Links are
 confirmed on full sets, and linked nodes joined into components.
 """
@@ -32,6 +36,9 @@ DEPTHS = (4, 6, 8, 11, 16)
 VALUES = TREES * DEPTHS[0]
 SMALL_REGION = 32
 HUBS = 4
+# A shingle in more documents than this is common; its rows are spread over so many salts.
+COMMON = 32
+SALTS = 16
 # A true pair at the threshold agrees in this share of signature values or more, but for one in a million.
 SURE = 0.2
 
@@ -68,8 +75,8 @@ def region_key(tree: int, depth: int) -> Column:
     return F.xxhash64(F.lit(tree), F.slice(turned, start, depth))
 
 
-def candidate_pairs(nodes: DataFrame, folder: str) -> DataFrame:
-    """Pairs (a, b) of nodes that meet in the forest."""
+def candidate_pairs(nodes: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of nodes that meet in the forest, and the large regions (doc, at) that were split."""
     kept = nodes.select("doc", F.explode(F.array(*[region_key(t, DEPTHS[0]) for t in range(TREES)])).alias("at"))
     crowds = materialize(kept.groupBy("at").agg(F.count("*").alias("n")).where("n > 1"), f"{folder}/crowds")
     # From here on only documents that share a region with others.
@@ -96,10 +103,67 @@ def candidate_pairs(nodes: DataFrame, folder: str) -> DataFrame:
         rows = large.select("doc", "keys", "central")
         if depth + 1 < len(DEPTHS):
             rows = materialize(rows, f"{folder}/depth{depth + 1}")
+        if depth == 0:
+            crowded = rows.select("doc", F.col("keys")[0].alias("at"))
     found = pairs[0]
     for more in pairs[1:]:
         found = found.union(more)
-    return found.distinct()
+    return found.distinct(), crowded
+
+
+def unsettled(crowded: DataFrame, roots: DataFrame) -> DataFrame:
+    """Documents (doc, team) of large regions that hold more than one component; ``team`` is the document's own."""
+    teams = crowded.join(roots.toDF("doc", "root"), "doc", "left").select("doc", "at", F.coalesce("root", "doc").alias("team"))
+    mixed_regions = teams.groupBy("at").agg(F.min("team").alias("low"), F.max("team").alias("high")).where("low <> high")
+    return teams.join(mixed_regions, "at", "left_semi").select("doc", "team").distinct()
+
+
+def pairs_between(members: DataFrame, docs: DataFrame, key: str, text: str, size: int, percent: int, folder: str) -> DataFrame:
+    """All pairs (a, b) of ``members`` from different teams that can be similar enough.
+
+    Two such documents share one of their rarest shingles, as many of each as it
+    may lack in the other, and one more.  Where they share common shingles only,
+    those must suffice for the similarity.
+    """
+    kind = docs.schema[key].dataType.simpleString()
+    texts = docs.select(F.col(key).alias("doc"), F.col(text).cast("string").alias("text"))
+    texts = texts.join(members.select("doc").hint("merge"), "doc", "left_semi")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, hashes, bounds in shingle_sets(batch.column(1), size):
+                rows = np.repeat(np.arange(first, first + len(bounds) - 1), np.diff(bounds))
+                yield pa.record_batch([batch.column(0).take(pa.array(rows)), pa.array(hashes.view(np.int64))], names=["doc", "shingle"])
+
+    # Repeated rows of one document would repeat its shingles.
+    held = materialize(texts.select("doc", "text").mapInArrow(run, f"doc {kind}, shingle long").distinct(), f"{folder}/shingles")
+    shared = held.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    counted = held.join(shared, "shingle", "left").select("doc", F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle").alias("s"))
+    sets = counted.groupBy("doc").agg(F.sort_array(F.collect_list("s")).alias("all"))
+    sets = sets.withColumn("size", F.size("all").cast("long"))
+    sets = sets.withColumn("common", F.size(F.filter("all", lambda s: s["n"] > COMMON)).cast("long"))
+    lacking = F.floor(F.col("size") * (100 - percent) / 100).cast("int")
+    sizes = members.groupBy("team").agg(F.count("*").alias("members"))
+    ranked = members.join(sizes, "team").select("doc", F.struct("members", "team").alias("team"))
+    rows = sets.select("doc", "size", "common", F.explode(F.slice("all", F.lit(1), lacking + 1)).alias("s")).where("s.n > 1")
+    rows = rows.join(ranked, "doc").select("doc", "team", "size", "common", "s.shingle", (F.col("s.n") > COMMON).alias("hot"))
+    rows = materialize(rows, f"{folder}/rarest")
+
+    # Of two teams one is not the largest that holds the shingle, so only its documents look for others.
+    largest = rows.groupBy("shingle").agg(F.max("team").alias("top"), F.min("team").alias("low")).where("top <> low").drop("low")
+    rows = rows.join(largest, "shingle")
+    salts = F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    left = rows.where("team <> top").select("shingle", F.explode(salts).alias("salt"), "hot", *[F.col(c).alias(f"{c}_a") for c in ("doc", "team", "size", "common")])
+    salt = F.when(F.col("hot"), F.pmod(F.xxhash64("doc"), F.lit(SALTS)).cast("int")).otherwise(0)
+    right = rows.select("shingle", salt.alias("salt"), "top", *[F.col(c).alias(f"{c}_b") for c in ("doc", "team", "size", "common")])
+    enough = lambda a, b: 100 * F.least(a, b) >= percent * (F.col("size_a") + F.col("size_b") - F.least(a, b))
+    met = left.hint("merge").join(right, ["shingle", "salt"]).where(
+        (F.col("team_a") != F.col("team_b"))
+        & ((F.col("team_b") == F.col("top")) | (F.col("doc_a") < F.col("doc_b")))
+        & enough(F.col("size_a"), F.col("size_b"))
+        & (~F.col("hot") | enough(F.col("common_a"), F.col("common_b")))
+    )
+    return met.select(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b")).distinct()
 
 
 def likely(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
@@ -162,9 +226,17 @@ def near_duplicates(
     full = every.where("n > 0 and doc is not null")
     nodes = full.groupBy("n", "sum1", "sum2").agg(F.min("doc").alias("doc"), F.first("signature").alias("signature"))
     nodes = materialize(nodes, f"{folder}/nodes")
-    pairs = materialize(likely(candidate_pairs(nodes, folder), nodes, percent / 100 - SURE), f"{folder}/pairs")
+    met, crowded = candidate_pairs(nodes, folder)
+    pairs = materialize(likely(met, nodes, percent / 100 - SURE), f"{folder}/pairs")
     links = materialize(confirmed(pairs, docs, key, text, shingle, percent), f"{folder}/links")
     roots = component_roots(links)
+    members = materialize(unsettled(crowded, roots), f"{folder}/unsettled")
+    if not members.isEmpty():
+        rest = pairs_between(members, docs, key, text, shingle, percent, folder)
+        rest = materialize(likely(rest, nodes, percent / 100 - SURE), f"{folder}/rest")
+        more = materialize(confirmed(rest, docs, key, text, shingle, percent), f"{folder}/more")
+        if not more.isEmpty():
+            roots = component_roots(roots.toDF("a", "b").union(more))
     classes = nodes.select("n", "sum1", "sum2", F.col("doc").alias("node")).join(roots, "node", "left")
     classes = classes.select("n", "sum1", "sum2", F.coalesce("root", "node").alias("component_id"))
     joined = every.drop("signature").join(classes, ["n", "sum1", "sum2"], "left")

@@ -43,6 +43,20 @@ def test_components_equal_brute_force(spark, size):
     assert near_dup.drop_near_duplicates(table(spark), shingle=size).count() == sum(root[d] == d for d in root)
 
 
+def test_pairs_within_a_crowd_are_found(spark):
+    # Made-up texts: all share a passage, which is not enough to link them; every second one also shares a few words with the next.
+    common = " ".join(f"c{i}" for i in range(300))
+    texts = []
+    for i in range(400):
+        partner = " ".join(f"p{i // 2}.{k}" for k in range(16))
+        texts.append(f"{common} {partner} " + " ".join(f"d{i}.{k}" for k in range(34)))
+    sets = [shingles(t, 5) for t in texts[:3]]
+    similar = lambda a, b: len(a & b) / len(a | b)
+    assert similar(sets[0], sets[1]) >= 0.8 > similar(sets[1], sets[2]) > 0.7
+    found = near_dup.near_duplicates(table(spark, [(i, t, "en", "s", len(t)) for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(400)}
+
+
 def test_repeats_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(repeats, "SHARD_BYTES", 40_000)
     found = {r.doc_id: r for r in repeats.drop_repeats(table(spark)).collect()}
