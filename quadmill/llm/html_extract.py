@@ -6,7 +6,8 @@ form a class; a class that occurs exactly once wherever it occurs is part of the
 template, and such classes nest by their paths.  What varies lies in the slots
 between them.  Each slot is judged once per host, from all its pages: menus,
 adverts and other furniture by their markup, fixed notices by their constant
-text.  The slots that remain are the article.
+text.  The slots that remain are the article; where a page has text inside an
+article or main element, only that.
 
 Vectors are compared by an order-free hash sum, so a host with a large share of
 all pages is aggregated map-side and never gathered in one place.
@@ -128,7 +129,7 @@ def page_paths(pages: DataFrame, page: str) -> DataFrame:
 
 
 def article_paths(paths: DataFrame, min_pages: int = 3, max_links: float = 0.5) -> DataFrame:
-    """Per host, the paths whose text belongs to the article."""
+    """Per host, the paths whose text belongs to the article: those inside article elements, and those of plain prose."""
     per_path = paths.groupBy("host", "path").agg(
         F.sum(F.xxhash64("page", "n") % 2**40).alias("vector"),
         F.max("n").alias("most"),
@@ -148,9 +149,9 @@ def article_paths(paths: DataFrame, min_pages: int = 3, max_links: float = 0.5)
     text = F.filter("slots", lambda s: ~furniture(s) & ~fixed(s))
     inside = F.filter("text", lambda s: F.arrays_overlap(labels(s), F.array(*map(F.lit, sorted(ARTICLE)))))
     prose = F.filter("text", lambda s: s["links"] <= max_links * s["chars"])
-    chosen = F.when(F.size("inside") > 0, F.col("inside")).otherwise(prose)
-    slots = template.withColumn("text", text).withColumn("inside", inside)
-    return slots.select(F.col("host").alias("of"), F.transform(chosen, lambda s: s["path"]).alias("article"))
+    paths_of = lambda slots: F.transform(slots, lambda s: s["path"])
+    slots = template.withColumn("text", text)
+    return slots.select(F.col("host").alias("of"), F.struct(paths_of(inside).alias("inside"), paths_of(prose).alias("prose")).alias("slots"))
 
 
 def with_frame(most: Column):
@@ -176,13 +177,16 @@ def extract_articles(pages: DataFrame, url: str = "url", page: str = "html") ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for source, paths in zip(batch.column(0), batch.column(1)):
-                chosen = set(paths.as_py() or ())
-                found.append(" ".join(text for path, text, _ in text_blocks(source.as_py()) if path in chosen))
+            for source, slots in zip(batch.column(0), batch.column(1)):
+                blocks, slots = list(text_blocks(source.as_py())), slots.as_py() or {"inside": (), "prose": ()}
+                chosen = set(slots["inside"])
+                if not any(path in chosen for path, *_ in blocks):
+                    chosen = set(slots["prose"])
+                found.append(" ".join(text for path, text, _ in blocks if path in chosen))
             yield pa.RecordBatch.from_arrays([pa.array(found, type=pa.string()), *batch.columns[2:]], names=out.names)
 
     out = pages.select(F.lit("").alias("article"), *kept).schema
-    asked = joined.select(F.col("row")[page].alias("html"), "article", *[F.col("row")[c].alias(c) for c in kept])
+    asked = joined.select(F.col("row")[page].alias("html"), "slots", *[F.col("row")[c].alias(c) for c in kept])
     return asked.mapInArrow(run, out)
 
 

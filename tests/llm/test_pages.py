@@ -27,5 +27,13 @@ def test_articles(spark):
     assert sorted(found) == want
 
 
+def test_old_and_new_layouts_on_one_host(spark):
+    old = "<body><div><p>Old story {0}</p></div></body>"
+    new = "<body><article><p>New story {0}</p></article><div><p>Beside {0}</p></div></body>"
+    rows = [(i, f"http://a.example.com/{i}", (old if i < 4 else new).format(i), None) for i in range(8)]
+    found = {r.page_id: r.article for r in extract_articles(pages(spark, rows)).collect()}
+    assert found == {i: f"{'Old' if i < 4 else 'New'} story {i}" for i in range(8)}
+
+
 def test_no_pages(spark):
     assert extract_articles(pages(spark, [])).count() == 0
