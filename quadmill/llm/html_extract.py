@@ -36,7 +36,7 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Start tags that close an open element of their group.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog button head figcaption".split())
+FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog button figcaption".split())
 # Words of class, id and role attributes that mark page furniture.
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -45,27 +45,40 @@ FURNITURE_WORDS = frozenset(
     "social sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLE = frozenset({"article", "main"})
+NEVER_FURNITURE = ARTICLE | {"html", "body"}
 
 
-def label(tag: str, attributes: str) -> str:
-    """The tag, marked with ``!`` for furniture."""
+def is_furniture(tag: str, attributes: str) -> bool:
     words = {w for m in NAMES.finditer(attributes) for w in re.split(r"[\W_]+", "".join(filter(None, m.groups())).lower())}
-    return f"{tag}!" if tag in FURNITURE_TAGS or words & FURNITURE_WORDS else tag
+    return tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS)
 
 
 def text_blocks(page: str | None) -> Iterator[tuple[str, str, int]]:
-    """Blocks in page order as (path, text, characters in links)."""
-    stack: list[str] = []
+    """Blocks in page order as (path, text, characters in links).
+
+    Furniture is marked with ``!`` in the path.  What encloses the page's main
+    element, or without one its first article, is a wrapper and never furniture.
+    """
+    # Open elements as [tag, mark]; the marks are final at the end of the page only.
+    stack: list[list[str]] = []
+    blocks: list[tuple[list[list[str]], str, int]] = []
+    wrappers: dict[str, list[list[str]]] = {}
     parts: list[str] = []
     links = in_link = at = 0
     page = page or ""
 
-    def flush() -> Iterator[tuple[str, str, int]]:
+    def leave_head() -> None:
+        """Text and elements other than metadata end the head, with or without its end tag."""
+        if stack and stack[-1][0] == "head":
+            stack.pop()
+
+    def flush() -> None:
         nonlocal links
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                yield ">".join(stack), text, links
+                leave_head()
+                blocks.append((stack[:], text, links))
             parts.clear()
         links = 0
 
@@ -85,23 +98,32 @@ def text_blocks(page: str | None) -> Iterator[tuple[str, str, int]]:
                 end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
                 at = end.end() if end else len(page)
         elif name not in INLINE:
-            yield from flush()
+            flush()
             if name in VOID:
                 continue
             if tag[1]:
                 for i in range(len(stack) - 1, -1, -1):
-                    if stack[i].rstrip("!") == name:
+                    if stack[i][0] == name:
                         del stack[i:]
                         break
             else:
-                if stack and stack[-1] == "p":
+                leave_head()
+                if stack and stack[-1] == ["p", ""]:
                     stack.pop()
-                if stack and stack[-1].rstrip("!") in CLOSES.get(name, ()):
+                if stack and stack[-1][0] in CLOSES.get(name, ()):
                     stack.pop()
-                stack.append(label(name, tag[3]))
+                marked = is_furniture(name, tag[3])
+                # Comments and teasers can be articles too, but stand in furniture or are named so.
+                if name == "main" or name == "article" and not marked and not any(t in FURNITURE_TAGS - {"form"} for t, _ in stack):
+                    wrappers.setdefault(name, stack[:])
+                stack.append([name, "!" if marked and name not in NEVER_FURNITURE else ""])
                 in_link = 0
     parts.append(page[at:])
-    yield from flush()
+    flush()
+    for element in wrappers.get("main", wrappers.get("article", ())):
+        element[1] = ""
+    for path, text, links_in in blocks:
+        yield ">".join(tag + mark for tag, mark in path), text, links_in
 
 
 def page_paths(pages: DataFrame, page: str) -> DataFrame:

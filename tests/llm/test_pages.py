@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from quadmill.llm.html_extract import extract_articles
+from quadmill.llm.html_extract import extract_articles, text_blocks
 
 PAGE = """<!DOCTYPE html><html><head><title>no</title><style>p{{}}</style><script>var a="</p>";</script></head><body>
 <nav><ul><li><a href="/x">Menu {0}</a></li></ul></nav><!-- <p>hidden</p> --><div class="ad">Buy {0}</div>
@@ -35,5 +35,14 @@ def test_old_and_new_layouts_on_one_host(spark):
     assert found == {i: f"{'Old' if i < 4 else 'New'} story {i}" for i in range(8)}
 
 
+def test_wrappers_are_no_furniture():
+    kept = lambda page: [text for path, text, _ in text_blocks(page) if "!" not in path]
+    comments = "<div id=comments><article class=comment><p>Reply</p></article></div>"
+    assert kept(f"<body class='single has-sidebar'><article class=share><p>Text</p></article>{comments}</body>") == ["Text"]
+    assert kept(f"<form><div id=content-sidebar-wrap><main><p>Text</p>{comments}</main><nav>Menu</nav></div></form>") == ["Text"]
+    assert kept("<html><head><title>No</title><body><p>Text</p></body></html>") == ["Text"]
+    assert kept("<html><head><meta charset=utf-8><p>Text</p>") == ["Text"]
+
+
 def test_no_pages(spark):
     assert extract_articles(pages(spark, [])).count() == 0
