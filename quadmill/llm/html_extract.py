@@ -15,6 +15,7 @@ all pages is aggregated map-side and never gathered in one place.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -45,6 +46,8 @@ FURNITURE_WORDS = frozenset(
     "social sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLE = frozenset({"article", "main"})
+# Bits of the hash of a page's other texts: its square fits a long.
+REST_BITS = 30
 NEVER_FURNITURE = ARTICLE | {"html", "body"}
 
 
@@ -126,8 +129,24 @@ def text_blocks(page: str | None) -> Iterator[tuple[str, str, int]]:
         yield ">".join(tag + mark for tag, mark in path), text, links_in
 
 
+def text_hash(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little")
+
+
+def three_values(c: str) -> Column:
+    """Whether a column of whole numbers under 2^REST_BITS has three distinct values or more in a group.
+
+    The sum of (c - min) * (max - c) is positive just when some value lies between
+    the ends, and it follows from sums that are built map-side.
+    """
+    exact = lambda x: x.cast("decimal(18,0)")
+    low, high, n = exact(F.min(c)), exact(F.max(c)), exact(F.count(c))
+    squares = F.sum((F.col(c) * F.col(c)).cast("decimal(19,0)"))
+    return (low + high) * exact(F.sum(c)) - squares - n * (low * high) > 0
+
+
 def page_paths(pages: DataFrame, page: str) -> DataFrame:
-    """One row per page and path with text: count, characters, characters in links, hash of the text."""
+    """One row per page and path with text: count, characters, characters in links, hashes of the text and of the page's other texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,35 +158,36 @@ def page_paths(pages: DataFrame, page: str) -> DataFrame:
                     entry[0] += 1
                     entry[1] += len(text)
                     entry[2] += links
-                    entry[3] = (entry[3] * 31 + int.from_bytes(text.encode("utf-8", "replace")[:64], "little")) % (2**61 - 1)
-                rows += [(host, number, path, *entry) for path, entry in paths.items()]
-            names = ("host", "page", "path", "n", "chars", "links", "said")
-            types = (pa.string(), pa.int64(), pa.string(), *[pa.int64()] * 4)
+                    entry[3] = (entry[3] * 31 + text_hash(text)) % (2**61 - 1)
+                total = sum(entry[3] for path, entry in paths.items() if "!" not in path)
+                rows += [(host, number, path, *entry, (total - entry[3]) % 2**REST_BITS) for path, entry in paths.items()]
+            names = ("host", "page", "path", "n", "chars", "links", "said", "rest")
+            types = (pa.string(), pa.int64(), pa.string(), *[pa.int64()] * 5)
             columns = zip(*rows) if rows else [[] for _ in names]
             yield pa.record_batch([pa.array(c, type=t) for c, t in zip(columns, types)], names=list(names))
 
-    schema = "host string, page long, path string, n long, chars long, links long, said long"
+    schema = "host string, page long, path string, n long, chars long, links long, said long, rest long"
     return pages.select("host", F.xxhash64("row").alias("page"), F.col("row")[page].alias("html")).mapInArrow(run, schema)
 
 
-def article_paths(paths: DataFrame, min_pages: int = 3, max_links: float = 0.5) -> DataFrame:
+def article_paths(paths: DataFrame, max_links: float = 0.5) -> DataFrame:
     """Per host, the paths whose text belongs to the article: those inside article elements, and those of plain prose."""
     per_path = paths.groupBy("host", "path").agg(
         F.sum(F.xxhash64("page", "n") % 2**40).alias("vector"),
         F.max("n").alias("most"),
-        F.count("*").alias("pages"),
         F.sum("chars").alias("chars"),
         F.sum("links").alias("links"),
-        (F.min("said") == F.max("said")).alias("constant"),
+        # A notice stands beside different texts; copies of one page do not make their text a notice.
+        ((F.min("said") == F.max("said")) & three_values("rest")).alias("constant"),
     )
     # Classes of paths with one vector; those that stand once per page frame the slots.
     classes = per_path.groupBy("host", "vector").agg(
-        F.collect_list(F.struct("path", "chars", "links", "constant", "pages")).alias("members"), F.max("most").alias("most")
+        F.collect_list(F.struct("path", "chars", "links", "constant")).alias("members"), F.max("most").alias("most")
     )
     template = classes.groupBy("host").agg(F.flatten(F.collect_list(F.transform("members", with_frame(F.col("most"))))).alias("slots"))
     labels = lambda s: F.split(s["path"], ">")
     furniture = lambda s: s["path"].contains("!")
-    fixed = lambda s: s["framed"] & s["constant"] & (s["pages"] >= min_pages)
+    fixed = lambda s: s["framed"] & s["constant"]
     text = F.filter("slots", lambda s: ~furniture(s) & ~fixed(s))
     inside = F.filter("text", lambda s: F.arrays_overlap(labels(s), F.array(*map(F.lit, sorted(ARTICLE)))))
     prose = F.filter("text", lambda s: s["links"] <= max_links * s["chars"])
@@ -179,7 +199,7 @@ def article_paths(paths: DataFrame, min_pages: int = 3, max_links: float = 0.5)
 def with_frame(most: Column):
     return lambda m: F.struct(
         m["path"].alias("path"), m["chars"].alias("chars"), m["links"].alias("links"),
-        m["constant"].alias("constant"), m["pages"].alias("pages"), (most == 1).alias("framed"),
+        m["constant"].alias("constant"), (most == 1).alias("framed"),
     )
 
 

@@ -44,5 +44,16 @@ def test_wrappers_are_no_furniture():
     assert kept("<html><head><meta charset=utf-8><p>Text</p>") == ["Text"]
 
 
+def test_articles_are_no_notices(spark):
+    opening = "In the district court, before the honourable judges of the second chamber, "
+    rows = [(i, f"http://a.example.com/{i}", f"<body><article>{opening} case {i}</article></body>", None) for i in range(5)]
+    story = "<body><div><p>Story {0}</p></div></body>"
+    copied = "<body><div><h2>Copied</h2><pre>One text on three pages</pre></div></body>"
+    rows += [(10 + i, f"http://b.example.com/{i}", story.format(i) if i < 4 else copied, None) for i in range(7)]
+    found = {r.page_id: r.article for r in extract_articles(pages(spark, rows)).collect()}
+    want = {i: f"{opening}case {i}" for i in range(5)} | {10 + i: f"Story {i}" for i in range(4)}
+    assert found == want | {14 + i: "Copied One text on three pages" for i in range(3)}
+
+
 def test_no_pages(spark):
     assert extract_articles(pages(spark, [])).count() == 0
