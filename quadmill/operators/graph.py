@@ -25,50 +25,77 @@ from pyspark.sql import functions as F
 
 from quadmill import config as V
 from quadmill.operators.mapping import QUAD_COLS
+from quadmill.operators.tables import PredicateTables
+
+# Every operator takes a graph in either form.
+Graph = DataFrame | PredicateTables
 
 
 @dataclass
 class Rewrite:
-    """Outcome of one rewrite: the new graph and the statements it removed and added.
+    """Outcome of one rewrite: what it removed and added, and the new statements of the predicates it touched.
 
-    When the rewrite is confined to known predicates, ``preds`` lists them and
-    ``changed`` holds the new statements of exactly those predicates; every
-    other statement of ``graph`` is the input's, unchanged.
+    ``changed`` holds all statements of ``preds`` after the rewrite, or the
+    whole graph where ``preds`` is None; every other statement is the input's.
     """
 
-    graph: DataFrame
+    before: Graph
     removed: DataFrame
     added: DataFrame
-    preds: list[str] | None = None
-    changed: DataFrame | None = None
+    preds: list[str] | None
+    changed: DataFrame
+
+    @property
+    def graph(self) -> DataFrame:
+        if self.preds is None:
+            return self.changed
+        if isinstance(self.before, PredicateTables):
+            return self.before.without(self.preds).unionByName(self.changed)
+        return self.before.where(~F.col("p").isin(*self.preds)).unionByName(self.changed)
+
+    def stored(self, path: str) -> PredicateTables:
+        """The rewritten graph, of which only the changed predicates are written."""
+        if self.preds is not None:
+            return self.before.replaced(self.changed, path, self.preds)
+        preds = [r.p for r in self.removed.select("p").union(self.added.select("p")).distinct().collect()]
+        return self.before.replaced(self.changed.where(F.col("p").isin(preds)), path, preds) if preds else self.before
+
+
+def _of(quads: Graph, preds: list[str]) -> DataFrame:
+    return quads.of(*preds) if isinstance(quads, PredicateTables) else quads.where(F.col("p").isin(*preds))
+
+
+def every(quads: Graph) -> DataFrame:
+    """All statements."""
+    return quads.all() if isinstance(quads, PredicateTables) else quads
 
 
-def with_predicate(quads: DataFrame, p: str, graph: str | None = None) -> DataFrame:
-    out = quads.where(F.col("p") == p)
+def with_predicate(quads: Graph, p: str, graph: str | None = None) -> DataFrame:
+    out = _of(quads, [p])
     if graph is not None:
         out = out.where(F.col("g") == graph)
     return out
 
 
-def edges(quads: DataFrame, p: str, graph: str | None = None, s: str = "s", o: str = "o") -> DataFrame:
+def edges(quads: Graph, p: str, graph: str | None = None, s: str = "s", o: str = "o") -> DataFrame:
     """``(g, s, o)`` of the IRI-valued statements with predicate ``p``."""
     q = with_predicate(quads, p, graph).where(F.col("o_kind") == "iri")
     return q.select("g", F.col("s").alias(s), F.col("o").alias(o))
 
 
-def values(quads: DataFrame, p: str, graph: str | None = None, s: str = "s", o: str = "o") -> DataFrame:
+def values(quads: Graph, p: str, graph: str | None = None, s: str = "s", o: str = "o") -> DataFrame:
     """``(g, s, o, dt, lang)`` of the literal statements with predicate ``p``."""
     q = with_predicate(quads, p, graph).where(F.col("o_kind") == "literal")
     return q.select("g", F.col("s").alias(s), F.col("o").alias(o), "dt", "lang")
 
 
-def typed(quads: DataFrame, cls: str, graph: str | None = None, s: str = "s") -> DataFrame:
+def typed(quads: Graph, cls: str, graph: str | None = None, s: str = "s") -> DataFrame:
     """``(g, s)`` of the subjects typed ``cls``."""
     q = with_predicate(quads, V.RDF_TYPE, graph).where(F.col("o") == cls)
     return q.select("g", F.col("s").alias(s)).distinct()
 
 
-def identifiers(quads: DataFrame, graph: str | None = None, s: str = "s", o: str = "id") -> DataFrame:
+def identifiers(quads: Graph, graph: str | None = None, s: str = "s", o: str = "id") -> DataFrame:
     """``(g, s, id)`` of the ``dct:identifier`` values."""
     return values(quads, V.DCT + "identifier", graph, s, o).select("g", s, o)
 
@@ -82,23 +109,24 @@ def insert(quads: DataFrame, added: DataFrame) -> DataFrame:
     return quads.unionByName(added.select(*QUAD_COLS)).distinct()
 
 
-def apply(quads: DataFrame, removed: DataFrame, added: DataFrame, preds: list[str] | None = None) -> Rewrite:
+def apply(quads: Graph, removed: DataFrame | None, added: DataFrame | None, preds: list[str] | None) -> Rewrite:
     """Delete, then insert: the next rewrite sees both.
 
-    ``preds`` lists every predicate the removed and added statements can
-    have.  Statements with other predicates pass through untouched, so only
-    the touched predicates are shuffled for the anti-join and the
-    de-duplication; without it the whole graph is.
+    ``preds`` lists every predicate the removed and added statements can have.
+    Statements with other predicates pass through untouched, so only the touched
+    predicates are shuffled for the anti-join and the de-duplication.  None
+    stands for any predicate.
     """
-    removed = removed.select(*QUAD_COLS).distinct()
-    added = added.select(*QUAD_COLS).distinct()
-    if preds is None:
-        return Rewrite(insert(delete(quads, removed), added), removed, added)
-    preds = sorted(set(preds))
-    touched = F.col("p").isin(*preds)
-    kept = quads.where(~touched)
-    changed = insert(delete(quads.where(touched), removed), added)
-    return Rewrite(kept.unionByName(changed), removed, added, preds, changed)
+    preds = None if preds is None else sorted(set(preds))
+    changed = touched = every(quads) if preds is None else _of(quads, preds)
+    if removed is not None:
+        removed = removed.select(*QUAD_COLS).distinct()
+        changed = delete(changed, removed)
+    if added is not None:
+        added = added.select(*QUAD_COLS).distinct()
+        changed = insert(changed, added)
+    none = touched.limit(0)
+    return Rewrite(quads, none if removed is None else removed, none if added is None else added, preds, changed)
 
 
 def iri_quad(g, s, p, o) -> list:
@@ -114,7 +142,7 @@ def iri_quad(g, s, p, o) -> list:
     ]
 
 
-def relink(quads: DataFrame, p: str, crosswalk: DataFrame, graph: str | None = None, new_p: str | None = None) -> Rewrite:
+def relink(quads: Graph, p: str, crosswalk: DataFrame, graph: str | None = None, new_p: str | None = None) -> Rewrite:
     """Replace ``(x, p, old)`` by ``(x, new_p or p, new)`` for every ``(g, old, new)`` row."""
     hits = edges(quads, p, graph, "x", "old").join(crosswalk.select("g", "old", "new").distinct(), ["g", "old"])
     removed = hits.select(*iri_quad("g", "x", p, "old"))
@@ -122,7 +150,7 @@ def relink(quads: DataFrame, p: str, crosswalk: DataFrame, graph: str | None = N
     return apply(quads, removed, added, [p, new_p or p])
 
 
-def flip(quads: DataFrame, p: str, crosswalk: DataFrame, q: str, graph: str | None = None) -> Rewrite:
+def flip(quads: Graph, p: str, crosswalk: DataFrame, q: str, graph: str | None = None) -> Rewrite:
     """Replace ``(x, p, old)`` by ``(new, q, x)`` for every ``(g, old, new)`` row."""
     hits = edges(quads, p, graph, "x", "old").join(crosswalk.select("g", "old", "new").distinct(), ["g", "old"])
     removed = hits.select(*iri_quad("g", "x", p, "old"))
@@ -130,23 +158,24 @@ def flip(quads: DataFrame, p: str, crosswalk: DataFrame, q: str, graph: str | No
     return apply(quads, removed, added, [p, q])
 
 
-def prune(quads: DataFrame, removed: DataFrame, preds: list[str] | None = None) -> Rewrite:
-    return apply(quads, removed, quads.limit(0), preds)
+def prune(quads: Graph, removed: DataFrame, preds: list[str]) -> Rewrite:
+    return apply(quads, removed, None, preds)
 
 
-def purge(quads: DataFrame, subjects: DataFrame) -> Rewrite:
+def purge(quads: Graph, subjects: DataFrame) -> Rewrite:
     """Delete every statement whose ``(g, s)`` is listed."""
     subjects = subjects.select("g", "s").distinct()
-    removed = quads.join(subjects, ["g", "s"], "left_semi")
-    return Rewrite(quads.join(subjects, ["g", "s"], "left_anti"), removed, quads.limit(0))
+    held = every(quads)
+    removed = held.join(subjects, ["g", "s"], "left_semi").select(*QUAD_COLS)
+    return Rewrite(quads, removed, held.limit(0), None, held.join(subjects, ["g", "s"], "left_anti").select(*QUAD_COLS))
 
 
-def derive(quads: DataFrame, added: DataFrame, preds: list[str] | None = None) -> Rewrite:
-    return apply(quads, quads.limit(0), added, preds)
+def derive(quads: Graph, added: DataFrame, preds: list[str]) -> Rewrite:
+    return apply(quads, None, added, preds)
 
 
 def stub_crosswalk(
-    quads: DataFrame, cfg: V.MigrationConfig, resource: str, cls: str, graph: str | None = None
+    quads: Graph, cfg: V.MigrationConfig, resource: str, cls: str, graph: str | None = None
 ) -> DataFrame:
     """``(g, old, new)``: stub ``{base}/{resource}/{id}`` -> entity of class ``cls`` with that identifier.
 

@@ -183,27 +183,26 @@ def _case_quads(ctx: Context, rows: DataFrame, kind: str) -> DataFrame:
     quads = M.to_quads(src, cfg.graph, triples)
     # Customer references carry the row keys of the customers with that number.
     kla = ctx.t.parties.where(F.col("kind") == "KLA").select(F.col("number").alias("customer_number"), "data_id")
-    used = rows.select("customer_number").where(F.col("customer_number").isNotNull()).distinct()
-    ids = M.to_quads(used.join(kla, "customer_number"), cfg.graph,
+    ids = M.to_quads(rows.select("customer_number").join(kla, "customer_number"), cfg.graph,
                      [M.string(customer, V.DCT + "identifier", F.col("data_id").cast("string"))])
     return quads.unionByName(ids)
 
 
 def request_cases(ctx: Context) -> JobOutput:
     rows = request_case_rows(ctx)
-    return JobOutput("convert_request_cases", rows.select(*CASE_COLS), _case_quads(ctx, rows, "request").distinct(),
+    return JobOutput("convert_request_cases", rows.select(*CASE_COLS), _case_quads(ctx, rows, "request"),
                      sensitive=True)
 
 
 def intervention_cases(ctx: Context) -> JobOutput:
     rows = intervention_case_rows(ctx)
     return JobOutput("convert_intervention_cases", rows.select(*CASE_COLS),
-                     _case_quads(ctx, rows, "intervention").distinct(), sensitive=True)
+                     _case_quads(ctx, rows, "intervention"), sensitive=True)
 
 
 def invoice_cases(ctx: Context) -> JobOutput:
     rows = invoice_case_rows(ctx)
-    return JobOutput("convert_invoice_cases", rows.select(*CASE_COLS), _case_quads(ctx, rows, "invoice").distinct(),
+    return JobOutput("convert_invoice_cases", rows.select(*CASE_COLS), _case_quads(ctx, rows, "invoice"),
                      sensitive=True)
 
 
@@ -218,26 +217,42 @@ def all_case_rows(ctx: Context) -> DataFrame:
     return M.union_all(parts)
 
 
-def case_index(ctx: Context, key: str, kinds: tuple[str, ...] = ("AD-", "IR-", "F-")) -> DataFrame:
-    """``(key, case, case_identifier)``: per document id, the linked case with the lowest identifier.
+# Document kinds a case can hold, with the column that names each.
+DOCUMENTS = {"request": "request_id", "offer": "offer_id", "order": "order_id", "invoice": "invoice_id",
+             "intervention": "intervention_id"}
 
-    This is the lookup "which case holds this order (or invoice)", built once
-    as an aggregate instead of one query per document.  Ties between cases
-    sharing an identifier go to the lowest IRI.
+
+def case_lookup(ctx: Context) -> DataFrame:
+    """``(kind, document_id, case, case_identifier, cases)``: per document, the case with the lowest identifier.
+
+    Ties between cases sharing an identifier go to the lowest IRI; ``cases``
+    counts distinct identifiers.  The lookup is stored once per context, so the
+    conversions that use it neither join the parties again nor read them.
     """
-    rows = all_case_rows(ctx).where(F.col(key).isNotNull())
-    cond = None
-    for k in kinds:
-        c = F.col("case_identifier").startswith(k)
-        cond = c if cond is None else cond | c
-    rows = rows.where(cond)
-    best = rows.groupBy(key).agg(F.min(F.struct("case_identifier", "case")).alias("m"))
-    return best.select(key, F.col("m.case").alias("case"), F.col("m.case_identifier").alias("case_identifier"))
+    def build() -> DataFrame:
+        named = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(c).alias("document_id")) for kind, c in DOCUMENTS.items()])
+        held = all_case_rows(ctx).select("case_identifier", "case", F.inline(named)).where(F.col("document_id").isNotNull())
+        best = held.groupBy("kind", "document_id").agg(
+            F.min(F.struct("case_identifier", "case")).alias("m"), F.countDistinct("case_identifier").alias("cases"))
+        return best.select("kind", "document_id", "m.case", "m.case_identifier", "cases")
+
+    return ctx.once("case-lookup", build)
+
+
+def case_index(ctx: Context, key: str) -> DataFrame:
+    """``(key, case, case_identifier)`` for one kind of document."""
+    kind = next(k for k, c in DOCUMENTS.items() if c == key)
+    return case_lookup(ctx).where(F.col("kind") == kind).select(F.col("document_id").alias(key), "case", "case_identifier")
+
+
+def case_statements(ctx: Context) -> DataFrame:
+    """Statements of all three case conversions, once for every row that supports them."""
+    return M.union_all([job(ctx).statements for job in (request_cases, intervention_cases, invoice_cases)])
 
 
 def case_quads(ctx: Context) -> DataFrame:
     """The quads of all three case conversions."""
-    return M.union_all([request_cases(ctx).quads, intervention_cases(ctx).quads, invoice_cases(ctx).quads]).distinct()
+    return case_statements(ctx).distinct()
 
 
 def old_cases(quads: DataFrame) -> DataFrame:
@@ -263,6 +278,11 @@ def purge_old_cases(quads: DataFrame) -> G.Rewrite:
     return G.purge(quads, old_cases(quads).select("g", F.col("old").alias("s")))
 
 
+def resolve_case(spark: SparkSession, root: str) -> DataFrame:
+    """The stored lookup from every document that a case holds to its case."""
+    return case_lookup(context(spark, root)).select("kind", "document_id", "case_identifier", "cases")
+
+
 def convert_request_cases(spark: SparkSession, root: str) -> DataFrame:
     """One case per request chain row: request, EUR offer and order, and each EUR invoice."""
     ctx = context(spark, root)

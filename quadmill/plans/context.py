@@ -8,7 +8,6 @@ quads it writes and the values it could not convert.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -17,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quadmill import config as V
-from quadmill.operators import graph as G
 from quadmill.operators import lookups as L
 from quadmill.operators.mapping import QUAD_COLS, QUAD_SCHEMA
+from quadmill.operators.tables import STORED_QUAD_SCHEMA, PredicateTables, store_quads
 from quadmill.session import materialize, run_folder
 from quadmill.sources import codelists
 from quadmill.sources.legacy import LegacyTables, tables
@@ -35,28 +34,28 @@ REJECT_SCHEMA = T.StructType(
 )
 
 
-# A stored quad table, as read back: the partition column comes back nullable.
-STORED_QUAD_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in QUAD_COLS])
-# A stored chain of additions and rewrites: quads plus the version that wrote them.
-VERSIONED_QUAD_SCHEMA = T.StructType([*STORED_QUAD_SCHEMA.fields, T.StructField("v", T.StringType(), True)])
-
-
 @dataclass
 class JobOutput:
+    """What a conversion yields; ``statements`` repeats a statement for every source row that supports it."""
+
     name: str
     rows: DataFrame
-    quads: DataFrame
+    statements: DataFrame
     rejects: DataFrame | None = None
     sensitive: bool = False
     rows_per_file: int = 1000
 
+    @property
+    def quads(self) -> DataFrame:
+        return self.statements.distinct()
+
 
 @dataclass
 class Context:
     spark: SparkSession
     t: LegacyTables
     cfg: V.MigrationConfig = field(default_factory=V.MigrationConfig)
-    _graphs: dict = field(default_factory=dict, repr=False)
+    stored: dict = field(default_factory=dict, repr=False)
 
     @cached_property
     def public(self) -> DataFrame:
@@ -98,94 +97,15 @@ class Context:
             return self.spark.read.schema(STORED_QUAD_SCHEMA).parquet(path).select(*QUAD_COLS)
         return materialize(df, path)
 
-    def store_graph(self, graph: DataFrame, root: str) -> DataFrame:
-        """Store ``graph`` at ``root`` as the first step of a chain, and read it back."""
-        return self._append(root, (), graph, None)
-
-    def stage_addition(self, before: DataFrame, added: DataFrame, name: str) -> DataFrame:
-        """The graph ``before`` with more statements; only those it does not hold yet are written."""
-        added = added.select(*QUAD_COLS).distinct()
-        stored = self._stored(before)
-        if stored is None:
-            return self.store_graph(G.insert(before, added), run_folder(self.spark, name))
-        return self._append(*stored, G.delete(added, before), [])
-
-    def stage_rewrite(self, before: DataFrame, rw: G.Rewrite, name: str) -> DataFrame:
-        """Materialize the graph after a rewrite, writing only the predicates it touched.
-
-        A chain of additions and rewrites shares one stored graph, partitioned
-        by predicate and version.  An addition appends its statements; a
-        rewrite appends the new statements of its predicates, which replace
-        the older ones.  The graph stays one scan, whose partition filter picks
-        each predicate's valid versions, however long the chain is.
-        """
-        stored = self._stored(before)
-        if stored is None:
-            return self.store_graph(rw.graph, run_folder(self.spark, name))
-        preds, changed = rw.preds, rw.changed
-        if preds is None or changed is None:
-            # Predicates come from the vocabulary, so their number does not grow with the data.
-            preds = [r.p for r in rw.removed.select("p").union(rw.added.select("p")).distinct().collect()]
-            changed = rw.graph.where(F.col("p").isin(preds))
-        return self._append(*stored, changed, preds) if preds else before
-
-    def _stored(self, graph: DataFrame) -> tuple[str, tuple] | None:
-        """Where ``graph`` is stored and the steps that led to it, if it is a stored chain."""
-        frame, *place = self._graphs.get(id(graph), (None,))
-        return tuple(place) if frame is graph else None
-
-    def version_of(self, graph: DataFrame) -> tuple[str, str]:
-        """Folder and version of a stored graph, as ``open_graph`` takes them."""
-        root, steps = self._stored(graph)
-        return root, steps[-1][0]
-
-    def _append(self, root: str, steps: tuple, quads: DataFrame, preds: list[str] | None) -> DataFrame:
-        """Write one step and note what it replaced (``None``: everything) and which step it follows.
-
-        Version names are never used twice, so what an interrupted write left behind is never read.
-        """
-        version = str(uuid.uuid4())
-        rows = quads.select(*QUAD_COLS, F.lit(version).alias("v")).hint("rebalance", "p")
-        rows.write.mode("append").partitionBy("p", "v").parquet(root)
-        replaced = F.lit(None) if preds is None else F.array(*map(F.lit, preds))
-        record = self.spark.range(1).select(
-            F.lit(version).alias("v"),
-            F.lit(steps[-1][0] if steps else None).cast("string").alias("after"),
-            replaced.cast("array<string>").alias("preds"),
-            F.current_timestamp().alias("written_at"),
-        )
-        record.coalesce(1).write.mode("append").parquet(f"{root}-versions")
-        return self._read_graph(root, (*steps, (version, preds)))
-
-    def open_graph(self, root: str, version: str | None = None) -> DataFrame:
-        """The graph stored at ``root`` in any session: at ``version``, or as last written."""
-        records = {r.v: r for r in self.spark.read.parquet(f"{root}-versions").collect()}
-        at = version or max(records.values(), key=lambda r: r.written_at).v
-        steps = []
-        while at is not None:
-            steps.insert(0, (at, records[at].preds))
-            at = records[at].after
-        return self._read_graph(root, tuple(steps))
-
-    def _read_graph(self, root: str, steps: tuple) -> DataFrame:
-        """The stored graph after ``steps``: of each predicate, the versions since it was last replaced."""
-        every: list[str] = []
-        own: dict[str, list[str]] = {}
-        for version, preds in steps:
-            for p in preds or []:
-                own[p] = []
-            every.append(version)
-            for versions in own.values():
-                versions.append(version)
-        names = lambda versions: F.array(*map(F.lit, versions))
-        valid = names(every)
-        if own:
-            chosen = F.create_map(*[x for p, versions in sorted(own.items()) for x in (F.lit(p), names(versions))])
-            valid = F.coalesce(F.element_at(chosen, F.col("p")), valid)
-        df = self.spark.read.schema(VERSIONED_QUAD_SCHEMA).parquet(root)
-        df = df.where(F.array_contains(valid, F.col("v"))).select(*QUAD_COLS)
-        self._graphs[id(df)] = (df, root, steps)
-        return df
+    def tables(self, quads: DataFrame, name: str) -> PredicateTables:
+        """Store a set of quads once, as the start of a chain of rewrites."""
+        return PredicateTables(self.spark, {}).replaced(quads, run_folder(self.spark, name))
+
+    def once(self, name: str, build) -> DataFrame:
+        """A lookup that several conversions share: built and stored at its first use."""
+        if name not in self.stored:
+            self.stored[name] = self.stage(build(), name)
+        return self.stored[name]
 
     def written(self, job: JobOutput) -> DataFrame:
         """Store the job's statements and rejects in the shared work folder; return its rows."""
@@ -202,11 +122,6 @@ class Context:
         return self.spark.createDataFrame([], REJECT_SCHEMA)
 
 
-def store_quads(quads: DataFrame, path: str) -> None:
-    """Write quads partitioned by predicate, in few files each: predicates are gathered first, large ones split."""
-    quads.hint("rebalance", "p").write.mode("errorifexists").partitionBy("p").parquet(path)
-
-
 def context(spark: SparkSession, root: str, cfg: V.MigrationConfig | None = None) -> Context:
     return Context(spark, tables(spark, root), cfg or V.MigrationConfig())
 

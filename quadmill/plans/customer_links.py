@@ -19,9 +19,11 @@ from quadmill import config as V
 from quadmill.functions import terms
 from quadmill.operators import graph as G
 from quadmill.operators import mapping as M
+from quadmill.operators.tables import PredicateTables
 from quadmill.plans import cases as CS
 from quadmill.plans import parties as P
 from quadmill.plans.context import Context, context
+from quadmill.session import run_folder
 
 HAS_UID = V.VCARD + "hasUID"
 HAS_PHONE = V.VCARD + "hasTelephone"
@@ -320,23 +322,17 @@ def adopt_buildings(spark: SparkSession, root: str) -> DataFrame:
     return _adopt_report(spark, root, "GEB")
 
 
-def customer_stage(ctx: Context, graph: DataFrame, identifier_quads: DataFrame | None) -> DataFrame:
+def customer_stage(ctx: Context, graph: PredicateTables) -> PredicateTables:
     """Apply the party link rewrites in order to a graph holding the party conversions.
 
-    Each rewrite ends in a materialized graph, so the next one plans against
-    stored data instead of re-planning every earlier step.  Phone owners are
-    re-keyed first when the identifier job's output is given (it must run
-    exactly once per graph).
+    Each rewrite stores the predicates it changed, so the next one plans against
+    stored data instead of re-planning every earlier step.
     """
-    cfg = ctx.cfg
-
-    g = graph
+    cfg, g = ctx.cfg, graph
 
-    def step(rw: G.Rewrite, name: str) -> DataFrame:
-        return ctx.stage_rewrite(g, rw, name)
+    def step(rw: G.Rewrite, name: str) -> PredicateTables:
+        return rw.stored(run_folder(ctx.spark, name))
 
-    if identifier_quads is not None:
-        g = step(rekey_phone_owners(g, identifier_quads, cfg), "rekey-phones")
     g = step(prune_string_uids(g), "prune-uids")
     xw = ctx.stage(customer_crosswalk(g, cfg), "customer-crosswalk")
     g = step(relink_case_customers(g, xw), "case-customers")
@@ -356,7 +352,7 @@ KIND_CLASSES = (("customer", V.VCARD + "VCard", None), ("contact", V.NCO + "Cont
                 ("building", V.GEBOUW + "Gebouw", V.SCHEMA + "affiliation"))
 
 
-def stage_summary(graph: DataFrame, ctx: Context) -> DataFrame:
+def stage_summary(graph: G.Graph, ctx: Context) -> DataFrame:
     """Per party kind: entities, attached phones and e-mails, and adopted children."""
     g = ctx.cfg.graph
     ents = M.union_all([G.typed(graph, cls, g, "e").withColumn("kind", F.lit(kind)) for kind, cls, _ in KIND_CLASSES])
@@ -384,7 +380,8 @@ def migrate_customers(spark: SparkSession, root: str) -> DataFrame:
     counts read from the stage's stored output.
     """
     ctx = context(spark, root)
-    cg = CustomerGraphs(ctx)
-    base = cg.union("customers", "contacts", "buildings", "telephones", "emails", "customer_ids", "cases")
-    out = customer_stage(ctx, base, cg.get("customer_ids"))
-    return stage_summary(out, ctx)
+    jobs = (P.customers, P.contacts, P.buildings, P.telephones, P.emails, P.customer_ids)
+    parts = [job(ctx).statements for job in jobs] + [CS.case_statements(ctx)]
+    base = ctx.tables(M.union_all(parts).distinct(), "customer-graph")
+    base = rekey_phone_owners(base, P.customer_ids(ctx).quads, ctx.cfg).stored(run_folder(spark, "rekey-phones"))
+    return stage_summary(customer_stage(ctx, base), ctx)

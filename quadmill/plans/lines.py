@@ -47,7 +47,7 @@ def calculation_lines(ctx: Context) -> JobOutput:
             *M.stub_identifiers(cfg, "offerlines", "offer_line_id"),
         ],
     )
-    return JobOutput("convert_calculation_lines", rows, quads.distinct())
+    return JobOutput("convert_calculation_lines", rows, quads)
 
 
 def offer_lines(ctx: Context) -> JobOutput:
@@ -77,7 +77,7 @@ def offer_lines(ctx: Context) -> JobOutput:
     )
     rej = rejects(src.where("vat_unresolved"), "convert_offer_lines", F.col("line_id"), "vat_rate_id", F.col("vat_raw"),
                   "unknown code")
-    return JobOutput("convert_offer_lines", rows, quads.distinct(), rej)
+    return JobOutput("convert_offer_lines", rows, quads, rej)
 
 
 def distinct_invoice_lines(ctx: Context) -> DataFrame:
@@ -114,7 +114,7 @@ def invoice_lines(ctx: Context) -> JobOutput:
     )
     rej = rejects(src.where("vat_unresolved"), "convert_invoice_lines", F.col("line_id"), "vat_rate_id",
                   F.col("vat_raw"), "unknown code")
-    return JobOutput("convert_invoice_lines", rows, quads.distinct(), rej, sensitive=True)
+    return JobOutput("convert_invoice_lines", rows, quads, rej, sensitive=True)
 
 
 def supplement_source(ctx: Context, eur_only: bool = True) -> DataFrame:
@@ -158,7 +158,7 @@ def supplements(ctx: Context) -> JobOutput:
         "extra_id", "invoice_id", F.col("seq").alias("position"), "amount", "currency", "vat_rate_id",
         F.col("text").alias("description"),
     )
-    return JobOutput("convert_supplements", rows, quads.distinct(), sensitive=True)
+    return JobOutput("convert_supplements", rows, quads, sensitive=True)
 
 
 def unit_descriptions(spark: SparkSession, root: str) -> DataFrame:

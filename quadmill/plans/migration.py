@@ -1,19 +1,20 @@
 """The whole migration as ordered, persisted, restartable stages.
 
-Stages follow the dependencies between jobs: each adds the quads of its
-conversions to the graph of the previous stage, then applies the rewrites
-that must follow them.  All stages share one stored graph, to which every
-step appends only the statements it adds or changes.  A completed stage
-is recorded in ``{out}/completed``; a rerun reads that record and resumes
-after the last completed stage, so an interrupted run and an uninterrupted
-one reach the same graph.  Entity IRIs depend only on job, kind and legacy
-key, so recomputed stages produce the same statements.
+The first stage converts every table into one graph, stored as Parquet partitioned
+by predicate, with the number of source rows that support each statement.  Every
+later stage rewrites links and stores only the predicates it changed; the others
+stay in the folders that hold them.  A completed stage is recorded in
+``{out}/completed`` with the folders of its graph; a rerun reads that record and
+resumes after the last completed stage, so an interrupted run and an uninterrupted
+one reach the same graph.  Entity IRIs depend only on job, kind and legacy key, so
+recomputed stages produce the same statements.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from quadmill import config as V
 from quadmill.operators import graph as G
 from quadmill.operators import mapping as M
+from quadmill.operators.tables import PredicateTables, merged
 from quadmill.plans import audit as AU
 from quadmill.plans import cases as CS
 from quadmill.plans import customer_links as CL
@@ -34,90 +36,91 @@ from quadmill.plans import staff as ST
 from quadmill.plans.context import Context, context
 from quadmill.session import run_folder
 
-STAGES = ["lines", "contact_points", "events", "staff", "cases", "invoices", "offers", "requests",
-          "interventions", "customers"]
-
-
-def _steps(ctx: Context, g: DataFrame, rewrites: list) -> DataFrame:
-    for name, fn in rewrites:
-        g = ctx.stage_rewrite(g, fn(g), name)
-    return g
-
-
-def run_stage(ctx: Context, name: str, graph: DataFrame) -> DataFrame:
-    """The graph after stage ``name``, given the graph before it."""
-    cfg = ctx.cfg
-
-    def add(*quads: DataFrame) -> DataFrame:
-        return ctx.stage_addition(graph, M.union_all(list(quads)), f"{name}-in")
-
-    if name == "lines":
-        return add(LN.calculation_lines(ctx).quads, LN.offer_lines(ctx).quads, LN.invoice_lines(ctx).quads,
-                   LN.supplements(ctx).quads)
-    if name == "contact_points":
-        ids = ctx.stage(P.customer_ids(ctx).quads, "customer-ids")
-        g = add(P.telephones(ctx).quads, P.emails(ctx).quads, ids)
-        return ctx.stage_rewrite(g, CL.rekey_phone_owners(g, ids, cfg), "rekey-phones")
-    if name == "events":
-        return add(EV.request_events(ctx).quads, EV.order_events(ctx).quads, EV.intervention_events(ctx).quads)
-    if name == "staff":
-        return add(ST.employees(ctx).quads, ST.working_hours(ctx).quads)
-    if name == "cases":
-        g = add(CS.case_quads(ctx))
-        return _steps(ctx, g, [("move-case-parts", CS.move_case_parts), ("purge-old-cases", CS.purge_old_cases)])
-    if name == "invoices":
-        g = add(INV.invoices(ctx).quads, INV.snapshots(ctx).quads)
-        return _steps(ctx, g, [
-            ("prune-invoice-stubs", lambda q: INV.prune_invoice_stubs(q, cfg)),
-            ("link-final-invoices", INV.link_final_invoices),
-            ("attach-invoice-lines", lambda q: INV.attach_invoice_lines(q, cfg)),
-            ("relink-work", lambda q: INV.relink_work(q, cfg)),
-            ("reconcile-totals", lambda q: INV.reconcile_invoice_totals(q, cfg)),
-        ])
-    if name == "offers":
-        g = add(S.offers_orders(ctx).quads)
-        return _steps(ctx, g, [
-            ("prune-offer-stubs", lambda q: S.prune_converted_stubs(q, cfg, V.EXT + "offer", "offers", V.SCHEMA + "Offer")),
-            ("prune-order-stubs", lambda q: S.prune_converted_stubs(q, cfg, V.EXT + "order", "orders", V.DOC + "PurchaseOrder")),
-            ("relink-offer-lines", lambda q: S.relink_stubs(q, cfg, V.DCT + "isPartOf", "offers", V.SCHEMA + "Offer",
-                                                            cfg.crm + "Offerline")),
-            ("relink-order-lines", lambda q: S.relink_stubs(q, cfg, V.PROV + "wasDerivedFrom", "orders",
-                                                            V.DOC + "PurchaseOrder", cfg.crm + "Invoiceline",
-                                                            V.DCT + "isPartOf")),
-            ("relink-order-events", lambda q: S.relink_stubs(q, cfg, V.DCT + "subject", "orders", V.DOC + "PurchaseOrder",
-                                                             V.NCAL + "Event")),
-        ])
-    if name == "requests":
-        g = add(S.requests(ctx).quads)
-        return _steps(ctx, g, [
-            ("prune-request-stubs", lambda q: S.prune_converted_stubs(q, cfg, V.EXT + "request", "requests",
-                                                                      cfg.crm + "Request")),
-            ("relink-request-events", lambda q: S.relink_stubs(q, cfg, V.DCT + "subject", "requests", cfg.crm + "Request",
-                                                               V.NCAL + "Event")),
-            ("inherit-request-source", lambda q: S.inherit_request_source(q, cfg)),
-        ])
-    if name == "interventions":
-        g = add(S.interventions(ctx).quads)
-        return _steps(ctx, g, [
-            ("prune-intervention-stubs", lambda q: S.prune_converted_stubs(q, cfg, V.EXT + "intervention", "interventions",
-                                                                           cfg.crm + "Intervention")),
-            ("relink-request-origins", lambda q: S.relink_stubs(q, cfg, V.PROV + "hadPrimarySource", "interventions",
-                                                                cfg.crm + "Intervention", cfg.crm + "Request")),
-            ("relink-intervention-events", lambda q: S.relink_stubs(q, cfg, V.DCT + "subject", "interventions",
-                                                                    cfg.crm + "Intervention", V.NCAL + "Event")),
-        ])
+STAGES = ["conversions", "contact_points", "cases", "invoices", "offers", "requests", "interventions", "customers"]
+
+# Conversions by the tables that drive them: one statement list per row of a line, document or party.
+LINE_JOBS = (LN.calculation_lines, LN.offer_lines, LN.invoice_lines)
+DOCUMENT_JOBS = (
+    LN.supplements, EV.request_events, EV.order_events, EV.intervention_events, ST.working_hours, CS.request_cases,
+    CS.intervention_cases, CS.invoice_cases, INV.invoices, INV.snapshots, S.offers_orders, S.requests, S.interventions,
+)
+PARTY_JOBS = (P.telephones, P.emails, P.customer_ids, P.customers, P.contacts, P.buildings, ST.employees)
+
+SIDE_BY_SIDE = 4
+
+
+def supported(statements: DataFrame) -> DataFrame:
+    """Distinct statements with ``n``, the number of source rows that support each."""
+    return statements.groupBy(*M.QUAD_COLS).agg(F.count(F.lit(1)).alias("n"))
+
+
+def converted(ctx: Context, jobs: Sequence[Callable]) -> list[PredicateTables]:
+    """Each conversion stored in a folder of its own; a few run side by side, so that one's last tasks leave no idle cores."""
+    CS.case_lookup(ctx)
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        return list(pool.map(lambda job: ctx.tables(supported(job(ctx).statements), job.__name__), jobs))
+
+
+def conversions(ctx: Context, existing: DataFrame | None = None) -> PredicateTables:
+    """All conversions, and the statements of an ``existing`` graph, as one set of supported statements."""
+    parts = converted(ctx, (*LINE_JOBS, *DOCUMENT_JOBS, *PARTY_JOBS))
+    if existing is not None:
+        parts.append(ctx.tables(supported(existing.select(*M.QUAD_COLS)), "existing"))
+    return merged(parts, run_folder(ctx.spark, "conversions"))
+
+
+def _link_steps(cfg: V.MigrationConfig) -> dict[str, list]:
+    """Stage -> its rewrites in order, each from a graph to a ``Rewrite``."""
+    offer, order = V.SCHEMA + "Offer", V.DOC + "PurchaseOrder"
+    request, intervention = cfg.crm + "Request", cfg.crm + "Intervention"
+    event, line = V.NCAL + "Event", cfg.crm + "Invoiceline"
+    prune = lambda *a: lambda g: S.prune_converted_stubs(g, cfg, *a)
+    relink = lambda *a: lambda g: S.relink_stubs(g, cfg, *a)
+    return {
+        "cases": [CS.move_case_parts, CS.purge_old_cases],
+        "invoices": [
+            lambda g: INV.prune_invoice_stubs(g, cfg), INV.link_final_invoices, lambda g: INV.attach_invoice_lines(g, cfg),
+            lambda g: INV.relink_work(g, cfg), lambda g: INV.reconcile_invoice_totals(g, cfg),
+        ],
+        "offers": [
+            prune(V.EXT + "offer", "offers", offer), prune(V.EXT + "order", "orders", order),
+            relink(V.DCT + "isPartOf", "offers", offer, cfg.crm + "Offerline"),
+            relink(V.PROV + "wasDerivedFrom", "orders", order, line, V.DCT + "isPartOf"),
+            relink(V.DCT + "subject", "orders", order, event),
+        ],
+        "requests": [
+            prune(V.EXT + "request", "requests", request), relink(V.DCT + "subject", "requests", request, event),
+            lambda g: S.inherit_request_source(g, cfg),
+        ],
+        "interventions": [
+            prune(V.EXT + "intervention", "interventions", intervention),
+            relink(V.PROV + "hadPrimarySource", "interventions", intervention, request),
+            relink(V.DCT + "subject", "interventions", intervention, event),
+        ],
+    }
+
+
+def run_stage(ctx: Context, name: str, graph: PredicateTables) -> PredicateTables:
+    """The graph after the link stage ``name``, given the graph before it."""
     if name == "customers":
-        g = add(P.customers(ctx).quads, P.contacts(ctx).quads, P.buildings(ctx).quads)
-        return CL.customer_stage(ctx, g, None)
-    raise ValueError(f"unknown stage {name}")
+        return CL.customer_stage(ctx, graph)
+    if name == "contact_points":
+        steps = [lambda g: CL.rekey_phone_owners(g, P.customer_ids(ctx).quads, ctx.cfg)]
+    else:
+        steps = _link_steps(ctx.cfg)[name]
+    for number, step in enumerate(steps):
+        graph = step(graph).stored(run_folder(ctx.spark, f"{name}-{number}"))
+    return graph
 
 
 # Name of the audit tables in the completion record.
 AUDIT = "audit"
 
+RECORD = "stage string, statements long, tables map<string, struct<folder: string, statements: long>>"
+
 
 class Migration:
-    """A migration run rooted at ``out``: stage outputs, the completion record and audit tables."""
+    """A migration run rooted at ``out``: the completion record with the stages' graphs, and audit tables."""
 
     def __init__(self, ctx: Context, out: str, existing: DataFrame | None = None):
         self.ctx = ctx
@@ -128,52 +131,48 @@ class Migration:
     def spark(self) -> SparkSession:
         return self.ctx.spark
 
-    def completed(self) -> dict[str, tuple[str, int, str | None]]:
-        """Completed stages: name -> (stored graph, statements, its version).  Small: one row per stage."""
+    def completed(self) -> dict:
+        """Completed stages by name: their statements and the tables that hold them.  Small: one row per stage."""
         try:
-            rows = self.spark.read.parquet(os.path.join(self.out, "completed")).collect()
+            rows = self.spark.read.schema(RECORD).parquet(os.path.join(self.out, "completed")).collect()
         except AnalysisException:
             return {}
-        return {r["stage"]: (r["path"], r["statements"], r["version"]) for r in rows}
+        return {r.stage: r for r in rows}
 
-    def _record(self, name: str, path: str, n: int, version: str | None = None) -> None:
-        schema = "stage string, path string, statements long, version string"
-        record = self.spark.createDataFrame([(name, path, n, version)], schema)
-        record.write.mode("append").parquet(os.path.join(self.out, "completed"))
+    def record(self, name: str, tables: dict[str, tuple[str, int]]) -> None:
+        row = (name, sum(n for _, n in tables.values()), tables)
+        self.spark.createDataFrame([row], RECORD).coalesce(1).write.mode("append").parquet(os.path.join(self.out, "completed"))
 
-    def graph_after(self, stage: str) -> DataFrame:
-        path, _, version = self.completed()[stage]
-        return self.ctx.open_graph(path, version)
+    def graph_after(self, stage: str) -> PredicateTables:
+        return PredicateTables(self.spark, {p: tuple(t) for p, t in self.completed()[stage].tables.items()})
 
     def run(self, stop_after: str | None = None) -> DataFrame:
-        """Run the stages that are not completed yet, all on one stored graph."""
+        """Run the stages that are not completed yet."""
         done = self.completed()
         ready = [name for name in STAGES if name in done]
-        if ready:
-            graph = self.graph_after(ready[-1])
-        else:
-            start = self.ctx.empty_quads() if self.existing is None else self.existing.distinct()
-            graph = self.ctx.store_graph(start, os.path.join(self.out, "graph"))
+        graph = self.graph_after(ready[-1]) if ready else None
         for name in STAGES[: STAGES.index(stop_after) + 1 if stop_after else None]:
             if name not in done:
-                graph = run_stage(self.ctx, name, graph)
-                path, version = self.ctx.version_of(graph)
-                self._record(name, path, graph.count(), version)
+                if graph is None:
+                    graph = conversions(self.ctx, self.existing)
+                else:
+                    graph = run_stage(self.ctx, name, graph)
+                self.record(name, graph.folders)
         return self.status()
 
     def status(self) -> DataFrame:
         done = self.completed()
-        rows = [(name, name in done, done[name][1] if name in done else None) for name in STAGES]
+        rows = [(name, name in done, done[name].statements if name in done else None) for name in STAGES]
         return self.spark.createDataFrame(rows, "stage string, completed boolean, statements long")
 
     def final_graph(self) -> DataFrame:
-        return self.graph_after(STAGES[-1])
+        return self.graph_after(STAGES[-1]).all()
 
     def write_audit(self) -> None:
         """Write the audit tables in a folder of their own, recorded like a stage once all are there."""
         if AUDIT in self.completed():
             return
-        folder = os.path.join(self.out, AUDIT, uuid.uuid4().hex[:12])
+        folder = run_folder(self.spark, AUDIT)
         tables = {
             "rejects": AU.reject_rows(self.ctx),
             "unresolved_codes": AU.unresolved_code_rows(self.ctx),
@@ -181,7 +180,7 @@ class Migration:
         }
         for name, table in tables.items():
             table.write.mode("errorifexists").parquet(os.path.join(folder, name))
-        self._record(AUDIT, folder, len(tables))
+        self.record(AUDIT, {name: (os.path.join(folder, name), 1) for name in tables})
 
 
 def migrate(spark: SparkSession, root: str, out: str | None = None, existing: DataFrame | None = None,

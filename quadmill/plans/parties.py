@@ -89,7 +89,7 @@ def telephones(ctx: Context) -> JobOutput:
     rows = src.select(
         "owner_id", "owner_kind", "value", "position", "note", "fax", "country_id", "area_code", "number", "type_id"
     )
-    return JobOutput("convert_telephones", rows, quads.distinct(), sensitive=True)
+    return JobOutput("convert_telephones", rows, quads, sensitive=True)
 
 
 def email_rows(ctx: Context) -> DataFrame:
@@ -130,7 +130,7 @@ def emails(ctx: Context) -> JobOutput:
             M.string(owner, V.VCARD + "hasUID", "uid"),
         ],
     )
-    return JobOutput("convert_emails", rows, quads.distinct(), sensitive=True)
+    return JobOutput("convert_emails", rows, quads, sensitive=True)
 
 
 def customer_ids(ctx: Context) -> JobOutput:
@@ -147,7 +147,7 @@ def customer_ids(ctx: Context) -> JobOutput:
             M.string(ref, V.VCARD + "hasUID", "uid"),
         ],
     )
-    return JobOutput("convert_customer_ids", rows, quads.distinct(), sensitive=True, rows_per_file=cfg.identifier_rows_per_file)
+    return JobOutput("convert_customer_ids", rows, quads, sensitive=True, rows_per_file=cfg.identifier_rows_per_file)
 
 
 def _party_common(ctx: Context, kind: str) -> DataFrame:
@@ -240,7 +240,7 @@ def customers(ctx: Context) -> JobOutput:
         "street", "postcode", "town", "country_id", F.col("print_prefix_").alias("print_prefix"),
         F.col("print_suffix_").alias("print_suffix"), "print_in_front", F.col("keyword_list").alias("keywords"),
     )
-    return JobOutput("convert_customers", rows, quads.distinct(), sensitive=True)
+    return JobOutput("convert_customers", rows, quads, sensitive=True)
 
 
 def _child_parties(ctx: Context, code: str, name: str) -> JobOutput:
@@ -261,7 +261,7 @@ def _child_parties(ctx: Context, code: str, name: str) -> JobOutput:
         "country_id", F.col("print_prefix_").alias("print_prefix"), F.col("print_suffix_").alias("print_suffix"),
         "print_in_front",
     )
-    return JobOutput(f"convert_{RESOURCES[name]}", rows, quads.distinct(), sensitive=True)
+    return JobOutput(f"convert_{RESOURCES[name]}", rows, quads, sensitive=True)
 
 
 def contacts(ctx: Context) -> JobOutput:

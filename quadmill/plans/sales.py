@@ -39,8 +39,8 @@ def known_staff(ctx: Context, df: DataFrame, key: str, ids: str = "technician_id
     )
 
 
-def _with_case(ctx: Context, df: DataFrame, key: str, prefix: str) -> DataFrame:
-    idx = CS.case_index(ctx, key, (prefix,)).select(
+def _with_case(ctx: Context, df: DataFrame, key: str) -> DataFrame:
+    idx = CS.case_index(ctx, key).select(
         F.col(key).alias("_k"), F.col("case").alias("case"), F.col("case_identifier").alias("_cid")
     )
     df = df.join(idx, F.col(key) == F.col("_k"), "left").drop("_k")
@@ -51,7 +51,7 @@ def _with_case(ctx: Context, df: DataFrame, key: str, prefix: str) -> DataFrame:
 
 def offer_rows(ctx: Context) -> DataFrame:
     o = ctx.t.offers
-    o = _with_case(ctx, o, "offer_id", "AD-")
+    o = _with_case(ctx, o, "offer_id")
     o = o.join(known_staff(ctx, o, "offer_id"), "offer_id", "left")
     is_order = F.coalesce(F.col("ordered"), F.lit(False))
     delivery = F.when(F.coalesce("placement", F.lit(False)), F.lit("install")).when(
@@ -121,7 +121,7 @@ def offers_orders(ctx: Context) -> JobOutput:
         "order_issued", "target_date", "due_date", "hours", "persons", "finished", "delivery", "deposit_required",
         "technicians",
     )
-    return JobOutput("convert_offers_orders", rows, quads.distinct(), offer_date_rejects(ctx), sensitive=True)
+    return JobOutput("convert_offers_orders", rows, quads, offer_date_rejects(ctx), sensitive=True)
 
 
 def date_rows(ctx: Context) -> DataFrame:
@@ -146,7 +146,7 @@ def request_rows(ctx: Context) -> DataFrame:
     r = ST.resolve_name(ctx, r, "visitor", "visitor_id")
     r = ST.resolve_name(ctx, r, "clerk", "clerk_id")
     r = ctx.resolve(r, F.col("way_of_entry_id"), ctx.ways_of_entry, "entry_iri")
-    r = _with_case(ctx, r, "request_id", "AD-")
+    r = _with_case(ctx, r, "request_id")
     return r.select(
         "*", F.to_date("requested_at").alias("issued"), F.col("remark").alias("comment"),
         F.when(F.col("entry_iri").isNotNull(), F.col("way_of_entry_id")).alias("way_of_entry"),
@@ -185,7 +185,7 @@ def requests(ctx: Context) -> JobOutput:
         "request_id", "issued", "description", "comment", "visitor_id", "clerk_id",
         F.col("way_of_entry").alias("way_of_entry_id"), "origin_intervention_id", "case_identifier",
     )
-    return JobOutput("convert_requests", rows, quads.distinct(), sensitive=True)
+    return JobOutput("convert_requests", rows, quads, sensitive=True)
 
 
 def intervention_rows(ctx: Context) -> DataFrame:
@@ -197,7 +197,7 @@ def intervention_rows(ctx: Context) -> DataFrame:
     iv = iv.join(orders, F.col("origin_order_id") == F.col("_ord"), "left")
     iv = iv.join(known_staff(ctx, iv, "intervention_id").withColumnRenamed("technicians", "_techs"), "intervention_id", "left")
     iv = ctx.resolve(iv, F.col("way_of_entry_id"), ctx.ways_of_entry, "entry_iri")
-    iv = _with_case(ctx, iv, "intervention_id", "IR-")
+    iv = _with_case(ctx, iv, "intervention_id")
     return iv.select(
         "*", F.to_date("reported_at").alias("issued"), F.col("persons").cast("long").alias("persons_"),
         F.col("_ord").alias("origin_order"),
@@ -241,7 +241,7 @@ def interventions(ctx: Context) -> JobOutput:
         F.col("employee_staff_id").alias("employee_id"), F.col("origin_order").alias("origin_order_id"),
         "technicians", F.col("way_of_entry").alias("way_of_entry_id"), "case_identifier", "source",
     )
-    return JobOutput("convert_interventions", rows, quads.distinct(), sensitive=True)
+    return JobOutput("convert_interventions", rows, quads, sensitive=True)
 
 
 # Rewrites after the sales conversions.

@@ -55,7 +55,7 @@ def employees(ctx: Context) -> JobOutput:
         ],
     )
     rows = src.select("staff_id", "first_name", "last_name", "initials", "ended_at", "technician")
-    return JobOutput("convert_employees", rows, quads.distinct(), sensitive=True)
+    return JobOutput("convert_employees", rows, quads, sensitive=True)
 
 
 def names(ctx: Context) -> DataFrame:
@@ -97,7 +97,7 @@ def working_hours(ctx: Context) -> JobOutput:
         ],
     )
     rows = src.select("invoice_id", "position", "technician", "staff_id", "ambiguous", "started_on")
-    return JobOutput("convert_working_hours", rows, quads.distinct(), sensitive=True)
+    return JobOutput("convert_working_hours", rows, quads, sensitive=True)
 
 
 def convert_employees(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quadmill import config as V
 from quadmill.operators import graph as G
 from quadmill.operators.mapping import QUAD_COLS, QUAD_SCHEMA
-from quadmill.plans import context as context_module
+from quadmill.operators.tables import SUPPORTED_SCHEMA, merged
 from quadmill.plans import lines as LN
 from quadmill.plans import parties as P
 from quadmill.plans.context import context
@@ -24,39 +24,30 @@ def quads(spark, rows):
     return spark.createDataFrame([(GRAPH, *r) for r in rows], QUAD_SCHEMA)
 
 
-def test_a_new_session_reads_the_rewritten_graph(spark, small_dir, monkeypatch):
-    """Rewrites store only the predicates they change, and the result can be opened by its path alone."""
-    roots = []
-    monkeypatch.setattr(context_module, "run_folder", lambda s, name: roots.append(run_folder(s, name)) or roots[-1])
-    ctx = context_module.context(spark, small_dir)
-    graph = spark.createDataFrame([("g", "a", "p", "1", "literal", "", ""), ("g", "a", "q", "2", "literal", "", "")], QUAD_SCHEMA)
-    new = spark.createDataFrame([("g", "a", "q", "3", "literal", "", "")], QUAD_SCHEMA)
-    stored = ctx.stage_rewrite(graph, G.apply(graph, new, new, ["q"]), "rewrites")
-    last = ctx.stage_rewrite(stored, G.apply(stored, stored.where("p = 'q'"), new, ["q"]), "rewrites")
-    again = context_module.context(spark, small_dir).open_graph(roots[0])
-    assert sorted(r.o for r in again.collect()) == sorted(r.o for r in last.collect()) == ["1", "3"]
-    files = spark.read.parquet(roots[0]).select("p", "v").distinct().groupBy("p").count().collect()
-    assert sorted(map(tuple, files)) == [("p", 1), ("q", 2)]
-
-
-def test_additions_and_purges_leave_other_predicates_alone(spark, small_dir):
-    """Statements already held are not written again, and an earlier version can still be opened."""
+def test_rewrites_store_only_what_they_change(spark, small_dir):
+    """Each rewrite writes its predicates to a new folder; the others stay where they are, and an emptied one is gone."""
     row = lambda s, p, o: ("g", s, p, o, "literal", "", "")
     make = lambda *rows: spark.createDataFrame(list(rows), QUAD_SCHEMA)
-    ctx = context(spark, small_dir)
-    root = run_folder(spark, "additions")
-    first = ctx.store_graph(make(row("a", "p", "1"), row("a", "q", "2")), root)
-    second = ctx.stage_addition(first, make(row("a", "q", "2"), row("b", "q", "3"), row("b", "q", "3")), "more")
-    assert sorted((r.s, r.p, r.o) for r in second.collect()) == [("a", "p", "1"), ("a", "q", "2"), ("b", "q", "3")]
-    gone = ctx.stage_rewrite(second, G.purge(second, spark.createDataFrame([("g", "b")], "g string, s string")), "purge")
-    assert sorted((r.s, r.p, r.o) for r in gone.collect()) == [("a", "p", "1"), ("a", "q", "2")]
-    none = ctx.stage_rewrite(gone, G.purge(gone, spark.createDataFrame([("g", "c")], "g string, s string")), "purge")
-    assert none is gone
-
-    stored = spark.read.parquet(root)
-    assert stored.where("p = 'p'").count() == 1 and stored.where("p = 'q'").count() == 3
-    again = context(spark, small_dir).open_graph(*ctx.version_of(second))
-    assert again.exceptAll(second).count() == 0 and again.count() == 3
+    held = lambda g: sorted((r.s, r.p, r.o) for r in g.all().collect())
+    store = lambda rw: rw.stored(run_folder(spark, "rewrites"))
+    first = context(spark, small_dir).tables(make(row("a", "p", "1"), row("a", "q", "2"), row("b", "r", "4")), "first")
+    second = store(G.apply(first, make(row("a", "q", "2")), make(row("b", "q", "3")), ["q"]))
+    assert held(second) == [("a", "p", "1"), ("b", "q", "3"), ("b", "r", "4")] and second.statements == 3
+    assert second.folders["p"] == first.folders["p"] and second.folders["q"] != first.folders["q"]
+    third = store(G.purge(second, spark.createDataFrame([("g", "b")], "g string, s string")))
+    assert held(third) == [("a", "p", "1")] and set(third.folders) == {"p"}
+    assert store(G.purge(third, spark.createDataFrame([("g", "c")], "g string, s string"))) is third
+    assert held(first) == [("a", "p", "1"), ("a", "q", "2"), ("b", "r", "4")], "earlier graphs stay readable"
+    assert third.of("q", "none").count() == 0
+
+
+def test_shared_predicates_are_added_up(spark, small_dir):
+    part = lambda *rows: context(spark, small_dir).tables(
+        spark.createDataFrame([("g", "a", p, "1", "literal", "", "", n) for p, n in rows], SUPPORTED_SCHEMA), "part")
+    one, two = part(("p", 2), ("q", 1)), part(("p", 3), ("r", 1))
+    both = merged([one, two], run_folder(spark, "merged"))
+    assert both.folders["q"] == one.folders["q"] and both.folders["r"] == two.folders["r"]
+    assert {r.p: r.n for r in both.supported("p", "q", "r").collect()} == {"p": 5, "q": 1, "r": 1}
 
 
 def test_turtle_lines_round_trip(spark):
