@@ -3,11 +3,12 @@
 Each tree sorts the documents by another order of their signature values.
 Documents under one prefix form a region.  A small region pairs its members; a
 large one is split by a longer prefix, again and again, so each document meets
-those with which it shares the longest prefix.  Before a region is split, its
-members are also paired with its hubs, the documents that stand in the largest
+those with which it shares the longest prefix.  The members of large regions are
+first paired with the region's hubs, the documents that stand in the largest
 regions over all trees: in a crowd of near copies those lie closest to the text
-that all copies come from.  So the pairs grow with the documents, whatever the
-size of a group.
+that all copies come from.  Documents that hubs have joined form a team, and from
+then on only documents of different teams are paired.  So the pairs grow with the
+documents, whatever the size of a group.
 
 Splitting a region can part two documents that belong together.  So where a large
 region still holds several components, its documents are compared completely,
@@ -26,9 +27,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadmill.operators.components import component_roots
 from quadmill.llm.shingles import minhash, mixed, shingle_sets
 from quadmill.llm.text import read_table
+from quadmill.operators.components import component_roots
 from quadmill.session import materialize, run_folder
 
 TREES = 24
@@ -75,40 +76,49 @@ def region_key(tree: int, depth: int) -> Column:
     return F.xxhash64(F.lit(tree), F.slice(turned, start, depth))
 
 
-def candidate_pairs(nodes: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) of nodes that meet in the forest, and the large regions (doc, at) that were split."""
+def forest(nodes: DataFrame, folder: str) -> DataFrame:
+    """Nodes that share a region with others, once per tree: ``keys`` by depth, and ``central``, the sizes of their regions."""
     kept = nodes.select("doc", F.explode(F.array(*[region_key(t, DEPTHS[0]) for t in range(TREES)])).alias("at"))
     crowds = materialize(kept.groupBy("at").agg(F.count("*").alias("n")).where("n > 1"), f"{folder}/crowds")
-    # From here on only documents that share a region with others.
     central = materialize(kept.join(crowds, "at").groupBy("doc").agg(F.sum("n").alias("central")), f"{folder}/central")
     keys = F.array(*[F.array(*[region_key(t, d) for d in DEPTHS]) for t in range(TREES)])
     rows = nodes.join(central, "doc").select("doc", "central", F.explode(keys).alias("keys"))
-    rows = materialize(rows, f"{folder}/depth0")
+    return materialize(rows, f"{folder}/forest")
+
+
+def regions(rows: DataFrame, depth: int, path: str) -> DataFrame:
+    """``rows`` (doc, team, central, keys) with their region at ``depth``, its size ``n`` and its ``hubs``; lone rows are left out."""
+    rows = rows.withColumn("at", F.col("keys")[depth])
+    hub = lambda j: F.max_by(F.struct("doc", "team"), F.struct("central", F.xxhash64("doc", F.lit(j))))
+    held = rows.groupBy("at").agg(F.count("*").alias("n"), F.array_distinct(F.array(*[hub(j) for j in range(HUBS)])).alias("hubs"))
+    return rows.join(materialize(held.where("n > 1"), path), "at")
 
+
+def hub_pairs(large: DataFrame) -> DataFrame:
+    """Each document with the hubs of its region that are not of its team yet."""
+    met = large.select("doc", F.explode(F.filter("hubs", lambda h: h["team"] != F.col("team"))).alias("hub"))
+    return met.select(F.least("doc", "hub.doc").alias("a"), F.greatest("doc", "hub.doc").alias("b"))
+
+
+def team_pairs(rows: DataFrame, folder: str) -> DataFrame:
+    """Pairs (a, b) of documents of different teams that meet in the forest."""
     pairs = []
     for depth in range(len(DEPTHS)):
-        rows = rows.withColumn("at", F.col("keys")[depth])
-        hub = lambda j: F.max_by("doc", F.struct("central", F.xxhash64("doc", F.lit(j)))).alias(f"hub{j}")
-        regions = rows.groupBy("at").agg(F.count("*").alias("n"), *[hub(j) for j in range(HUBS)]).where("n > 1")
-        regions = materialize(regions, f"{folder}/regions{depth}")
-        sized = rows.join(regions, "at")
-        small = sized.where(F.col("n") <= SMALL_REGION).groupBy("at").agg(F.sort_array(F.collect_list("doc")).alias("all"))
+        sized = regions(rows, depth, f"{folder}/regions{depth}")
+        small = sized.where(F.col("n") <= SMALL_REGION).groupBy("at").agg(F.sort_array(F.collect_list(F.struct("doc", "team"))).alias("all"))
         first = small.select("all", F.posexplode("all").alias("i", "a"))
-        pairs.append(first.select("a", F.explode(F.slice("all", F.col("i") + 2, SMALL_REGION)).alias("b")))
+        others = F.filter(F.slice("all", F.col("i") + 2, SMALL_REGION), lambda b: b["team"] != F.col("a.team"))
+        pairs.append(first.select("a.doc", F.explode(others).alias("b")).select(F.col("doc").alias("a"), F.col("b.doc").alias("b")))
         large = sized.where(F.col("n") > SMALL_REGION)
-        hubs = F.explode(F.array_distinct(F.array(*[f"hub{j}" for j in range(HUBS)]))).alias("hub")
-        pairs.append(
-            large.select("doc", hubs).where("doc <> hub").select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b"))
-        )
-        rows = large.select("doc", "keys", "central")
+        if depth:
+            pairs.append(hub_pairs(large))
+        rows = large.select("doc", "team", "central", "keys")
         if depth + 1 < len(DEPTHS):
             rows = materialize(rows, f"{folder}/depth{depth + 1}")
-        if depth == 0:
-            crowded = rows.select("doc", F.col("keys")[0].alias("at"))
     found = pairs[0]
     for more in pairs[1:]:
         found = found.union(more)
-    return found.distinct(), crowded
+    return found.distinct()
 
 
 def unsettled(crowded: DataFrame, roots: DataFrame) -> DataFrame:
@@ -226,15 +236,24 @@ def near_duplicates(
     full = every.where("n > 0 and doc is not null")
     nodes = full.groupBy("n", "sum1", "sum2").agg(F.min("doc").alias("doc"), F.first("signature").alias("signature"))
     nodes = materialize(nodes, f"{folder}/nodes")
-    met, crowded = candidate_pairs(nodes, folder)
-    pairs = materialize(likely(met, nodes, percent / 100 - SURE), f"{folder}/pairs")
-    links = materialize(confirmed(pairs, docs, key, text, shingle, percent), f"{folder}/links")
-    roots = component_roots(links)
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = materialize(likely(pairs, nodes, percent / 100 - SURE), f"{folder}/{name}-pairs")
+        return materialize(confirmed(pairs, docs, key, text, shingle, percent), f"{folder}/{name}-links")
+
+    trees = forest(nodes, folder)
+    alone = trees.select("doc", F.col("doc").alias("team"), "central", "keys")
+    large = regions(alone, 0, f"{folder}/crowded").where(F.col("n") > SMALL_REGION)
+    crowded = large.select("doc", "at")
+    roots = component_roots(linked(hub_pairs(large).distinct(), "hub"))
+    # What the hubs have joined is one team, whose members need not be compared with each other.
+    teamed = trees.join(roots.toDF("doc", "root"), "doc", "left").select("doc", F.coalesce("root", "doc").alias("team"), "central", "keys")
+    teamed = materialize(teamed, f"{folder}/teamed")
+    roots = component_roots(roots.toDF("a", "b").union(linked(team_pairs(teamed, folder), "team")))
     members = materialize(unsettled(crowded, roots), f"{folder}/unsettled")
     if not members.isEmpty():
         rest = pairs_between(members, docs, key, text, shingle, percent, folder)
-        rest = materialize(likely(rest, nodes, percent / 100 - SURE), f"{folder}/rest")
-        more = materialize(confirmed(rest, docs, key, text, shingle, percent), f"{folder}/more")
+        more = linked(rest, "rest")
         if not more.isEmpty():
             roots = component_roots(roots.toDF("a", "b").union(more))
     classes = nodes.select("n", "sum1", "sum2", F.col("doc").alias("node")).join(roots, "node", "left")
