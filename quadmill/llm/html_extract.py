@@ -37,7 +37,7 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Start tags that close an open element of their group.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog button figcaption".split())
+FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog button".split())
 # Words of class, id and role attributes that mark page furniture.
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -51,8 +51,10 @@ REST_BITS = 30
 NEVER_FURNITURE = ARTICLE | {"html", "body"}
 
 
-def is_furniture(tag: str, attributes: str) -> bool:
-    words = {w for m in NAMES.finditer(attributes) for w in re.split(r"[\W_]+", "".join(filter(None, m.groups())).lower())}
+def is_furniture(tag: str, attributes: str, in_article: bool = False) -> bool:
+    """Whether markup marks page furniture; inside an article only by whole names, so ``related-work`` is content there."""
+    between = r"\s+" if in_article else r"[\W_]+"
+    words = {w for m in NAMES.finditer(attributes) for w in re.split(between, "".join(filter(None, m.groups())).lower())}
     return tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS)
 
 
@@ -115,7 +117,7 @@ def text_blocks(page: str | None) -> Iterator[tuple[str, str, int]]:
                     stack.pop()
                 if stack and stack[-1][0] in CLOSES.get(name, ()):
                     stack.pop()
-                marked = is_furniture(name, tag[3])
+                marked = is_furniture(name, tag[3], any(t in ARTICLE for t, _ in stack))
                 # Comments and teasers can be articles too, but stand in furniture or are named so.
                 if name == "main" or name == "article" and not marked and not any(t in FURNITURE_TAGS - {"form"} for t, _ in stack):
                     wrappers.setdefault(name, stack[:])
@@ -188,9 +190,10 @@ def article_paths(paths: DataFrame, max_links: float = 0.5) -> DataFrame:
     labels = lambda s: F.split(s["path"], ">")
     furniture = lambda s: s["path"].contains("!")
     fixed = lambda s: s["framed"] & s["constant"]
-    text = F.filter("slots", lambda s: ~furniture(s) & ~fixed(s))
+    # Headings that every article of a site repeats are text; only outside of articles is constant text a notice.
+    text = F.filter("slots", lambda s: ~furniture(s))
     inside = F.filter("text", lambda s: F.arrays_overlap(labels(s), F.array(*map(F.lit, sorted(ARTICLE)))))
-    prose = F.filter("text", lambda s: s["links"] <= max_links * s["chars"])
+    prose = F.filter("text", lambda s: ~fixed(s) & (s["links"] <= max_links * s["chars"]))
     paths_of = lambda slots: F.transform(slots, lambda s: s["path"])
     slots = template.withColumn("text", text)
     return slots.select(F.col("host").alias("of"), F.struct(paths_of(inside).alias("inside"), paths_of(prose).alias("prose")).alias("slots"))

@@ -83,15 +83,22 @@ def requests(n_buckets: int):
                 "bucket": pa.array(range(n_buckets), type=pa.int64()),
                 "shard": pa.array([table["shard"][0].as_py()] * n_buckets, type=pa.int64()),
                 "keys": pa.array([keys[i:j].tobytes() for i, j in spans], type=pa.binary()),
-                "counts": pa.array([zlib.compress(counts[i:j].astype("<u4").tobytes(), 1) for i, j in spans], type=pa.binary()),
+                "counts": pa.array([packed(counts[i:j]) for i, j in spans], type=pa.binary()),
             }
         )
 
     return run
 
 
+def packed(counts: np.ndarray) -> bytes:
+    """Counts in 4 bytes each, or 8 where one needs them; the first byte says which."""
+    width = 4 if counts.max(initial=0) < 2**32 else 8
+    return zlib.compress(bytes([width]) + counts.astype(f"<u{width}").tobytes(), 1)
+
+
 def unpack(column: pa.ChunkedArray) -> list[np.ndarray]:
-    return [np.frombuffer(zlib.decompress(x.as_buffer()), dtype="<u4") for x in column]
+    raw = [zlib.decompress(x.as_buffer()) for x in column]
+    return [np.frombuffer(x, dtype=f"<u{x[0]}", offset=1) for x in raw]
 
 
 def answers(table: pa.Table) -> pa.Table:
@@ -102,13 +109,13 @@ def answers(table: pa.Table) -> pa.Table:
     totals = np.bincount(place, weights=np.concatenate(unpack(table["counts"])), minlength=len(keys)).astype(np.int64)
     words = totals[(keys & np.uint64(1)) == WORD]
     ends = np.cumsum([len(x) for x in asked])
-    split = np.split(totals[place].astype("<u4"), ends[:-1])
+    split = np.split(totals[place], ends[:-1])
     n = len(asked)
     return pa.table(
         {
             "shard": table["shard"].combine_chunks(),
             "bucket": table["bucket"].combine_chunks(),
-            "counts": pa.array([zlib.compress(x.tobytes(), 1) for x in split], type=pa.binary()),
+            "counts": pa.array([packed(x) for x in split], type=pa.binary()),
             "tokens": pa.array([int(words.sum())] * n, type=pa.int64()),
             "types": pa.array([int((words > 0).sum())] * n, type=pa.int64()),
         }

@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -37,14 +38,32 @@ VOCABULARY = "byte_bpe_50k"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+END_OF_TEXT = {"<|endoftext|>": 50256}
+# The fast encoder backtracks over white space and gives up on very long runs of it.
+LONG_SPACE = re.compile(r"\s{10000}")
+
+
 @cache
-def encoder(folder: str):
-    """The byte-level BPE of ``byte_bpe_50k``; strings of special tokens are ordinary text."""
+def encoder(folder: str) -> Callable[[str], list[int]]:
+    """The byte-level BPE of ``byte_bpe_50k``, with the end-of-text mark as one token.
+
+    Two programs read the same vocabulary: a fast one, and its reference for texts
+    with long runs of white space.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(os.path.join(folder, f"{VOCABULARY}.tiktoken"), "rb") as file:
         ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, file)}
-    return tiktoken.Encoding(VOCABULARY, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding(VOCABULARY, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
+    reference = cache(lambda: Tokenizer.from_file(os.path.join(folder, f"{VOCABULARY}.json")))
+
+    def encode(text: str) -> list[int]:
+        if LONG_SPACE.search(text):
+            return reference().encode(text, add_special_tokens=False).ids
+        return fast.encode(text, allowed_special="all")
+
+    return encode
 
 
 @cache
@@ -146,7 +165,7 @@ def pack(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizers or os.environ["TOKENIZER_DIR"]).encode_ordinary
+        encode = encoder(tokenizers or os.environ["TOKENIZER_DIR"])
         next_id = TaskContext.get().partitionId() << 36
         schema = None
         full: list[tuple] = []

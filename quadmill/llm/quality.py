@@ -23,24 +23,30 @@ STOP_WORDS = (
     "le la les et des du que en un une est pour dans qui "
     "el los de y se las por con una para no"
 ).split()
+COVERED = ("en", "de", "fr", "es")
+PUNCTUATION = ".,;:!?\"'()[]«»„“”‘’…¿¡"
 # As they stand in running text: lower case, or capitalized at the start of a sentence.
 STOP_FORMS = sorted({form for w in STOP_WORDS for form in (w, w.capitalize())})
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Keep a document only while ``measure`` lies within ``low`` and ``high`` (either may be open)."""
+    """Keep a document only while ``measure`` lies within ``low`` and ``high`` (either may be open).
+
+    A rule of ``language`` judges only texts in a language that the stop words cover.
+    """
 
     measure: str
     low: float | None = None
     high: float | None = None
+    language: bool = False
 
 
 # Ratios are per word, per character or per line with a word; see ``ratios``.
 RULES = (
-    Rule("mean_word_length", 3.0, 10.0),
+    Rule("mean_word_length", 3.0, 10.0, language=True),
     Rule("symbol_ratio", None, 0.05),
-    Rule("stop_word_ratio", 0.08, None),
+    Rule("stop_word_ratio", 0.08, None, language=True),
     Rule("duplicate_line_ratio", None, 0.5),
 )
 MIN_WORDS = 50
@@ -86,7 +92,7 @@ def measures(text: Column) -> dict[str, Column]:
         lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"),
             repeated_window_words(w).cast("long").alias("n_repeat_words"),
-            F.size(F.filter(w, lambda x: x.isin(STOP_FORMS))).cast("long").alias("n_stop_words"),
+            F.size(F.filter(w, lambda x: F.btrim(x, F.lit(PUNCTUATION)).isin(STOP_FORMS))).cast("long").alias("n_stop_words"),
         ),
     )
     by_line = let(
@@ -118,22 +124,25 @@ def compile_rules(rules: Sequence[Rule]) -> Column:
     """One boolean expression that holds while every rule is met."""
     known, verdict = ratios(), F.lit(True)
     for r in rules:
+        free = ~F.col("covered") if r.language else F.lit(False)
         if r.low is not None:
-            verdict = verdict & (known[r.measure] >= r.low)
+            verdict = verdict & (free | (known[r.measure] >= r.low))
         if r.high is not None:
-            verdict = verdict & (known[r.measure] <= r.high)
+            verdict = verdict & (free | (known[r.measure] <= r.high))
     return verdict
 
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_stop_words")
 
 
-def judge(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
+def judge(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES, lang: str = "lang") -> DataFrame:
     """``docs`` with a struct column ``quality``: the counts, ``base_failed`` and ``kept``.
 
     A document fails the base rule with under 50 words, or if more than half of
     its words lie in three-word windows that it repeats.  Null and empty texts
-    have no words and fail.  Rows are judged one by one: repeated rows get equal
+    have no words and fail.  ``lang`` names a column of language codes; where it is
+    missing, null or none of ``COVERED``, stop words and word lengths are not
+    judged.  Rows are judged one by one: repeated rows get equal
     verdicts, and other columns pass through, whatever their names (an existing
     ``quality`` column is replaced).
     """
@@ -151,8 +160,9 @@ def judge(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES) ->
         }
         return F.struct(*[c.alias(k) for k, c in parts.items()])
 
-    held = docs.select(F.struct("*").alias("row"), let(counted, verdict).alias("m"))
-    flat = held.select("row", *[F.col(f"m.{c}").alias(c) for c in COUNTS])
+    covered = F.coalesce(F.col(lang).isin(*COVERED), F.lit(False)) if lang in docs.columns else F.lit(False)
+    held = docs.select(F.struct("*").alias("row"), covered.alias("covered"), let(counted, verdict).alias("m"))
+    flat = held.select("row", "covered", *[F.col(f"m.{c}").alias(c) for c in COUNTS])
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     quality = F.struct(
         *COUNTS, failed.alias("base_failed"), (~failed & compile_rules(rules)).alias("kept")
@@ -161,14 +171,15 @@ def judge(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES) ->
     return judged.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "quality"], "quality")
 
 
-def drop_low_quality(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
+def drop_low_quality(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES, lang: str = "lang") -> DataFrame:
     """The ``docs`` that keep to the base rule and to every threshold."""
-    judged = judge(docs.select(F.struct("*").alias("doc"), F.col(text).alias("text")), "text", rules)
+    language = (F.col(lang) if lang in docs.columns else F.lit(None).cast("string")).alias("lang")
+    judged = judge(docs.select(F.struct("*").alias("doc"), F.col(text).alias("text"), language), "text", rules)
     return judged.where("quality.kept").select("doc.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of every document."""
-    judged = judge(read_table(spark, folder, "documents").select("doc_id", "text"))
+    judged = judge(read_table(spark, folder, "documents").select("doc_id", "text", "lang"))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
     return judged.select("doc_id", *[F.col(f"quality.{c}").alias(c) for c in names])

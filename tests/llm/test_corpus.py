@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quadmill.llm import decontaminate, lm_score, near_dup, packing, repeats
@@ -145,6 +146,23 @@ def test_packing_round_trip(spark):
         assert at <= packing.WINDOW
 
 
+def test_marks_and_long_white_space_are_encoded_like_the_reference():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    words = " ".join(f"word{i}" for i in range(60))
+    for text in ("a <|endoftext|> b<|endoftext|>", "<|endoftext|>", " " * 1_000_000, words + " " * 1_100_000, f"{words}\n\n  {words}"):
+        assert packing.encoder(folder)(text) == tokenizer.encode(text, add_special_tokens=False).ids
+    assert packing.encoder(folder)("<|endoftext|>") == [50256]
+
+
+def test_counts_beyond_32_bits_survive():
+    for counts in (np.array([], dtype=np.int64), np.array([0, 7]), np.array([1, 6_000_000_000])):
+        (back,) = lm_score.unpack(pa.chunked_array([pa.array([lm_score.packed(counts)], type=pa.binary())]))
+        assert back.tolist() == counts.tolist()
+
+
 def test_packed_lengths_leave_little_room():
     lengths = np.random.default_rng(1).integers(1, 2049, 4000)
     packed = packing.pack_lengths(lengths)

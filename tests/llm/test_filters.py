@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -109,3 +110,24 @@ def test_surrogates_keep_form_and_identity(spark):
 def test_surrogates_are_one_to_one():
     numbers = [f"{n:04d}" for n in range(10_000)]
     assert len({surrogates.same_form(n, b"k") for n in numbers}) == 10_000
+
+
+def test_short_pages_lose_their_notices_and_copies_stay_whole(spark):
+    # Made-up pages: two notices make up most of each short page; one document is copied, with small edits, to many sites.
+    notices = "We use cookies to improve your visit to this site.\nSubscribe to our newsletter for weekly updates."
+    rows = [(i, f"{notices}\nPage {i} tells of a journey number {i}.", "en", f"s{i}", 0) for i in range(20)]
+    copied = [f"Paragraph {k} of a text that many sites took over, word for word." for k in range(20)]
+    rows += [(100 + i, "\n".join([*copied[:7], f"edited {i}", *copied[8:]]), "en", f"s{i}", 0) for i in range(20)]
+    for r in line_dedup.drop_spread_lines(table(spark, rows)).collect():
+        old = next(t for d, t, *_ in rows if d == r.doc_id)
+        assert r.text == (old if r.doc_id >= 100 else f"Page {r.doc_id} tells of a journey number {r.doc_id}.")
+
+
+def test_languages_without_stop_words_are_not_judged_by_them(spark):
+    dutch = "Vandaag gaan wij samen naar buiten omdat mooi weer wordt verwacht langs onze kust."
+    polish = "Dzisiaj razem idziemy na długi spacer ponieważ pogoda będzie ładna nad naszym morzem."
+    shuffled = lambda text: " ".join(" ".join(random.Random(i).sample(text.split(), 13)) for i in range(6))
+    german = " ".join(f"(Der) Hund{i} und, die Katze{i} gehen." for i in range(12))
+    junk = " ".join(f"word{i} other{i} thing{i}" for i in range(30))
+    rows = [(1, shuffled(dutch), "nl", "s", 0), (2, shuffled(polish), None, "s", 0), (3, german, "de", "s", 0), (4, junk, "en", "s", 0)]
+    assert sorted(r.doc_id for r in quality.drop_low_quality(table(spark, rows)).collect()) == [1, 2, 3]

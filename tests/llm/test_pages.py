@@ -57,3 +57,11 @@ def test_articles_are_no_notices(spark):
 
 def test_no_pages(spark):
     assert extract_articles(pages(spark, [])).count() == 0
+
+
+def test_repeated_headings_and_captions_are_text(spark):
+    recipe = ("<body><article><h1>Soup {0}</h1><h2>Ingredients</h2><p>Leek and {0} onions</p><figure><figcaption>A bowl</figcaption></figure>"
+              "<section class='related-work market-share'><p>Older soups</p></section><div class='related'>Cake</div></article></body>")
+    rows = [(i, f"http://a.example.com/{i}", recipe.format(i), None) for i in range(5)]
+    found = {r.page_id: r.article for r in extract_articles(pages(spark, rows)).collect()}
+    assert found == {i: f"Soup {i} Ingredients Leek and {i} onions A bowl Older soups" for i in range(5)}
