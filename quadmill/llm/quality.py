@@ -24,9 +24,9 @@ STOP_WORDS = (
     "el los de y se las por con una para no"
 ).split()
 COVERED = ("en", "de", "fr", "es")
-PUNCTUATION = ".,;:!?\"'()[]«»„“”‘’…¿¡"
-# As they stand in running text: lower case, or capitalized at the start of a sentence.
-STOP_FORMS = sorted({form for w in STOP_WORDS for form in (w, w.capitalize())})
+# As they stand in running text: lower case or capitalized, bare or next to a punctuation mark.
+AROUND = [("", end) for end in ["", *".,;:!?)\"”»…"]] + [(start, "") for start in "(\"“„«¿¡"]
+STOP_FORMS = sorted({a + form + b for w in STOP_WORDS for form in (w, w.capitalize()) for a, b in AROUND})
 
 
 @dataclass(frozen=True)
@@ -92,7 +92,7 @@ def measures(text: Column) -> dict[str, Column]:
         lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"),
             repeated_window_words(w).cast("long").alias("n_repeat_words"),
-            F.size(F.filter(w, lambda x: F.btrim(x, F.lit(PUNCTUATION)).isin(STOP_FORMS))).cast("long").alias("n_stop_words"),
+            F.size(F.filter(w, lambda x: x.isin(STOP_FORMS))).cast("long").alias("n_stop_words"),
         ),
     )
     by_line = let(
