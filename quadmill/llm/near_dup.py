@@ -155,20 +155,26 @@ def pairs_between(members: DataFrame, docs: DataFrame, key: str, text: str, size
     lacking = F.floor(F.col("size") * (100 - percent) / 100).cast("int")
     sizes = members.groupBy("team").agg(F.count("*").alias("members"))
     ranked = members.join(sizes, "team").select("doc", F.struct("members", "team").alias("team"))
-    rows = sets.select("doc", "size", "common", F.explode(F.slice("all", F.lit(1), lacking + 1)).alias("s")).where("s.n > 1")
-    rows = rows.join(ranked, "doc").select("doc", "team", "size", "common", "s.shingle", (F.col("s.n") > COMMON).alias("hot"))
+    # Each with the one before it, so that pairs which share a run of shingles meet once, at its start.
+    rarest = F.filter(F.slice("all", F.lit(1), lacking + 1), lambda s: s["n"] > 1)
+    chained = F.transform("rarest", lambda s, i: F.struct(
+        s["shingle"].alias("shingle"), (s["n"] > COMMON).alias("hot"), F.get("rarest", i - 1)["shingle"].alias("previous")))
+    rows = sets.select("doc", "size", "common", rarest.alias("rarest")).select("doc", "size", "common", F.inline(chained))
+    rows = rows.join(ranked, "doc").select("doc", "team", "size", "common", "shingle", "hot", "previous")
     rows = materialize(rows, f"{folder}/rarest")
 
     # Of two teams one is not the largest that holds the shingle, so only its documents look for others.
     largest = rows.groupBy("shingle").agg(F.max("team").alias("top"), F.min("team").alias("low")).where("top <> low").drop("low")
     rows = rows.join(largest, "shingle")
+    kept = ("doc", "team", "size", "common", "previous")
     salts = F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
-    left = rows.where("team <> top").select("shingle", F.explode(salts).alias("salt"), "hot", *[F.col(c).alias(f"{c}_a") for c in ("doc", "team", "size", "common")])
+    left = rows.where("team <> top").select("shingle", F.explode(salts).alias("salt"), "hot", *[F.col(c).alias(f"{c}_a") for c in kept])
     salt = F.when(F.col("hot"), F.pmod(F.xxhash64("doc"), F.lit(SALTS)).cast("int")).otherwise(0)
-    right = rows.select("shingle", salt.alias("salt"), "top", *[F.col(c).alias(f"{c}_b") for c in ("doc", "team", "size", "common")])
+    right = rows.select("shingle", salt.alias("salt"), "top", *[F.col(c).alias(f"{c}_b") for c in kept])
     enough = lambda a, b: 100 * F.least(a, b) >= percent * (F.col("size_a") + F.col("size_b") - F.least(a, b))
     met = left.hint("merge").join(right, ["shingle", "salt"]).where(
         (F.col("team_a") != F.col("team_b"))
+        & ~F.coalesce(F.col("previous_a") == F.col("previous_b"), F.lit(False))
         & ((F.col("team_b") == F.col("top")) | (F.col("doc_a") < F.col("doc_b")))
         & enough(F.col("size_a"), F.col("size_b"))
         & (~F.col("hot") | enough(F.col("common_a"), F.col("common_b")))
