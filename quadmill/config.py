@@ -87,8 +87,7 @@ class MigrationConfig:
 
     ``base`` is the root of every minted IRI, ``graph`` the business graph,
     ``public_graph`` the code-list graph and ``app_url`` the root of the
-    application links put on calendar events.  ``compat`` reproduces known
-    defects of the legacy export where a job supports it.
+    application links put on calendar events.
     """
 
     base: str = "http://data.example.org"
@@ -103,10 +102,7 @@ class MigrationConfig:
     honorifics: dict = field(default_factory=lambda: dict(DEFAULT_HONORIFICS))
     request_cutoff: str = "2000-01-01 00:00:00"
     employee_end: str = "2022-10-01 00:00:00"
-    rows_per_file: int = 1000
     identifier_rows_per_file: int = 10000
-    broadcast_rows: int = 2_000_000
-    compat: bool = False
 
     def iri(self, resource: str) -> str:
         """Prefix of the IRIs of one resource kind, e.g. ``{base}/invoices/``."""
