@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import cache
 
@@ -9,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
+# Longer words are hashed by blake2b: modulo 2^64, crafted words of 1,024 letters and more can share a polynomial hash.
+LONG_WORD = 128
 
 
 @cache
@@ -67,6 +70,14 @@ def span_hash(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return (prefix[ends] - prefix[starts]) * inverse_powers(len(prefix))[starts]
 
 
+def word_hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    out = span_hash(prefix_hash(data), starts, ends)
+    for i in np.flatnonzero(ends - starts > LONG_WORD):
+        out[i] = int.from_bytes(hashlib.blake2b(data[starts[i] : ends[i]].tobytes(), digest_size=8).digest(), "little")
+    return out
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in order, by a plain sort (``np.unique`` would hash them, which takes longer)."""
     values = np.sort(values)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quadmill.llm.byte_text import blocks, prefix_hash, span_hash, word_spans
+from quadmill.llm.byte_text import blocks, word_hash, word_spans
 from quadmill.llm.text import read_table
 
 WINDOW = 10
@@ -40,7 +40,7 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     """Hash per word, and the number of words before each document (and in all)."""
     lower = LOWER[data]
     starts, ends = word_spans(LETTER[lower], offsets)
-    return span_hash(prefix_hash(lower), starts, ends), np.searchsorted(starts, offsets)
+    return word_hash(lower, starts, ends), np.searchsorted(starts, offsets)
 
 
 def keys(words: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:

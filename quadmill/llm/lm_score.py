@@ -1,10 +1,11 @@
 """Language-model scores: a weighted backoff automaton learnt from the corpus and run over every text.
 
 The automaton has a state per history (the word before) and a root.  A state has
-an arc for each word seen after its history, and a failure arc to the root,
-whose arcs carry smoothed word probabilities.  A text is read once from left to
-right: each word takes the arc of the present state, or fails over to the root
-and takes the arc there, and the log-probabilities add up.
+a weighted arc for each word seen after its history, and a weighted failure arc
+to the root, which has an arc for every word.  A text is read once from left to
+right: each word takes its arc from the present state, or else the failure arc
+and the root's arc, and leads to its own state.  The log-probabilities of the
+arcs taken add up.
 
 The automaton of a large corpus fits in no single memory.  Documents are dealt
 into shards; each shard asks for the counts of just the words and word pairs
@@ -18,19 +19,20 @@ from __future__ import annotations
 
 import math
 import zlib
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadmill.llm.byte_text import blocks, bucket_spans, prefix_hash, span_hash, word_spans
+from quadmill.llm.byte_text import blocks, bucket_spans, word_hash, word_spans
 from quadmill.llm.shingles import LETTER, LOWER, mixed
 from quadmill.llm.text import read_table
 
 SHARD_BYTES = 8_000_000
 BLOCK_BYTES = 2_000_000
-# How many counts of its own a history must have to weigh as much as the root's word probabilities.
+# How many counts of its own a history must have to fail over with a probability of a half.
 PRIOR = 2000.0
 # Taken from each word's count and given to unknown words.
 DISCOUNT = 0.5
@@ -46,7 +48,7 @@ def shard_tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         for _, data, offsets in blocks(chunk, BLOCK_BYTES):
             lower = LOWER[data]
             starts, ends = word_spans(LETTER[lower], offsets)
-            words = mixed(span_hash(prefix_hash(lower), starts, ends)) & ~np.uint64(1)
+            words = mixed(word_hash(lower, starts, ends)) & ~np.uint64(1)
             bounds = np.searchsorted(starts, offsets)
             tokens.append(np.insert(words, bounds[1:], END))
             sizes.append(np.diff(bounds) + 1)
@@ -122,6 +124,30 @@ def answers(table: pa.Table) -> pa.Table:
     )
 
 
+@dataclass
+class Automaton:
+    """Log10 weights of all arcs that a shard's texts can take; words and pairs go by their place among its keys."""
+
+    root: np.ndarray  # the root's arc of each word
+    failure: np.ndarray  # the failure arc of each word's state
+    arc: np.ndarray  # the arc of each pair, from the state of its first word; NaN where training lacks the pair
+
+    @classmethod
+    def build(cls, counts: np.ndarray, token_at: np.ndarray, state_at: np.ndarray, pair_at: np.ndarray, total: int, types: int):
+        """Smooth the counts; each token in the texts stands for the arc of its word from its state."""
+        word = np.where(counts > 0, counts - DISCOUNT, DISCOUNT * max(types, 1)) / max(total, 1)
+        arc = np.full(len(counts), np.nan)
+        seen = counts[pair_at] > 0
+        pair, state = pair_at[seen], state_at[seen]
+        arc[pair] = np.log10((counts[pair] + PRIOR * word[token_at[seen]]) / (counts[state] + PRIOR))
+        return cls(np.log10(word), np.log10(PRIOR / (counts + PRIOR)), arc)
+
+    def run(self, token_at: np.ndarray, state_at: np.ndarray, pair_at: np.ndarray) -> np.ndarray:
+        """The weight that each token adds on the way from left to right."""
+        own = self.arc[pair_at]
+        return np.where(np.isnan(own), self.failure[state_at] + self.root[token_at], own)
+
+
 def scores(docs: pa.Table, counts: pa.Table) -> pa.Table:
     """Run the shard's part of the automaton over its documents."""
     counts = counts.sort_by("bucket")
@@ -129,14 +155,14 @@ def scores(docs: pa.Table, counts: pa.Table) -> pa.Table:
     tokens, bounds = shard_tokens(docs["text"])
     _, token_at, pair_at, end_at = asked_keys(tokens, pair_keys(tokens, bounds))
     weights = np.concatenate(unpack(counts["counts"])).astype(float)
-    word, pair = weights[token_at], weights[pair_at]
-    # The count of the state each token is read in; a text starts as often as it ends.
-    history = np.concatenate((word[-1:], word[:-1]))
-    history[bounds[:-1]] = weights[end_at]
+    # The state each token is read in is that of the token before; a text starts in the state of END.
+    state_at = np.concatenate((token_at[-1:], token_at[:-1]))
+    state_at[bounds[:-1]] = end_at
+    word = weights[token_at]
     known = word > 0
     base = np.log10((word + 0.1) / (total + 0.1 * (types + 1)))
-    root = np.where(known, word - DISCOUNT, DISCOUNT * max(types, 1)) / max(total, 1)
-    arc = np.log10((pair + PRIOR * root) / (history + PRIOR))
+    model = Automaton.build(weights, token_at, state_at, pair_at, total, types)
+    taken = model.run(token_at, state_at, pair_at)
     add = lambda x: np.add.reduceat(x, bounds[:-1]) if len(x) else x
     return pa.table(
         {
@@ -146,7 +172,7 @@ def scores(docs: pa.Table, counts: pa.Table) -> pa.Table:
             "n_known": pa.array(add(known.astype(np.int64))),
             "train_tokens": pa.array(np.full(len(bounds) - 1, total, dtype=np.int64)),
             "base_score": pa.array(add(base)),
-            "score": pa.array(add(arc)),
+            "score": pa.array(add(taken)),
         }
     )
 

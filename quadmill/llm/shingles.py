@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from quadmill.llm.byte_text import blocks, prefix_hash, span_hash, word_spans
+from quadmill.llm.byte_text import blocks, word_hash, word_spans
 
 BLOCK_BYTES = 1_000_000
 
@@ -32,7 +32,7 @@ def shingle_sets(texts: pa.Array, size: int):
     for first, data, offsets in blocks(texts, BLOCK_BYTES):
         lower = LOWER[data]
         starts, ends = word_spans(LETTER[lower], offsets)
-        words = mixed(span_hash(prefix_hash(lower), starts, ends))
+        words = mixed(word_hash(lower, starts, ends))
         bounds = np.searchsorted(starts, offsets)
         counts = np.diff(bounds)
         shingles = np.zeros(len(words), dtype=np.uint64)

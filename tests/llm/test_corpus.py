@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quadmill.llm import decontaminate, lm_score, near_dup, packing, repeats
+from quadmill.llm import byte_text, decontaminate, lm_score, near_dup, packing, repeats
 from tests.llm.samples import documents, table
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -89,6 +89,32 @@ def test_scores(spark):
     assert sum(r.score for r in fresh) > sum(r.base_score for r in fresh), "better than word counts on unseen texts"
 
 
+def test_scores_equal_a_walk_through_the_automaton(spark):
+    found = {r.doc_id: r for r in lm_score.score_texts(table(spark)).collect()}
+    tokens = {doc: [*words(text), "\n"] for doc, text, *_ in documents()}
+    training = [seen for doc, seen in tokens.items() if zlib.crc32(str(doc).encode()) % 10]
+    counts = Counter(t for seen in training for t in seen)
+    pairs = Counter(pair for seen in training for pair in zip(["\n", *seen], seen))
+    total = sum(counts.values())
+    root = lambda t: (counts[t] - lm_score.DISCOUNT if t in counts else lm_score.DISCOUNT * len(counts)) / total
+    for doc, seen in tokens.items():
+        state, score = "\n", 0.0
+        for t in seen:
+            failure = lm_score.PRIOR / (counts[state] + lm_score.PRIOR)
+            own = pairs[state, t] / (counts[state] + lm_score.PRIOR)
+            score += math.log10(own + failure * root(t))
+            state = t
+        assert found[doc].score == pytest.approx(score)
+
+
+def test_crafted_long_words_differ():
+    # Two words of 2,048 letters that any polynomial hash modulo 2^64 takes for one.
+    bits = [bin(i).count("1") % 2 for i in range(2048)]
+    data = np.frombuffer(bytes(97 + b for b in bits) + bytes(98 - b for b in bits), dtype=np.uint8)
+    one, other = byte_text.word_hash(data, np.array([0, 2048]), np.array([2048, 4096]))
+    assert one != other
+
+
 def test_decontamination_equals_brute_force(spark):
     letters = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
     split = lambda t: letters.findall((t or "").translate(LOWER))

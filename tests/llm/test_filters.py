@@ -109,7 +109,24 @@ def test_surrogates_keep_form_and_identity(spark):
 
 def test_surrogates_are_one_to_one():
     numbers = [f"{n:04d}" for n in range(10_000)]
-    assert len({surrogates.same_form(n, b"k") for n in numbers}) == 10_000
+    new = [surrogates.same_form(n, b"k") for n in numbers]
+    assert sorted(new) == numbers and all(a != b for a, b in zip(numbers, new))
+    long = ["7" * 300 + str(n) for n in range(10)]
+    assert len({surrogates.same_form(n, b"k") for n in long}) == 10
+
+
+def test_persons_and_phones_in_plain_text():
+    # All names and numbers are made up for the test.
+    new = lambda text: surrogates.replace(text, b"k")[0]
+    for text in ["01 23 45 67 89", "0171 2345678", "555 123 4567"]:
+        changed = new(f"call {text} today").removeprefix("call ").removesuffix(" today")
+        assert changed != text and re.sub(r"\d", "0", changed) == re.sub(r"\d", "0", text)
+    given, last, again = re.fullmatch(r"(\w+) (\w+) called; later (\w+) left", new("John Smith called; later Smith left")).groups()
+    assert given in surrogates.GIVEN_NAMES["male", "latin"] and given != "John" and last == again != "Smith"
+    assert re.fullmatch(r"Mr\. (?!Kevin)\w+ (?!Smith)(\w+) and Mr\. \1", new("Mr. Kevin Smith and Mr. Smith"))
+    for name in ["Claire", "Ирина", "Žižek", "王小明", "שלום"]:
+        assert not set(new(f"Mrs. {name}").split()) & {name}
+    assert new("Анна пошла домой, Paris is far") == "Анна пошла домой, Paris is far"
 
 
 def test_short_pages_lose_their_notices_and_copies_stay_whole(spark):
