@@ -87,7 +87,10 @@ def to_quads(df: DataFrame, graph: str, triples: list[Triple]) -> DataFrame:
 
     Statements with a NULL subject or object are dropped; duplicates are
     kept (call ``distinct`` once per job, after all families are unioned).
+    Without templates there are no statements.
     """
+    if not triples:
+        return df.where(F.lit(False)).select(*[F.lit("").alias(c) for c in QUAD_COLS])
     structs = [
         F.struct(
             t.s.alias("s"),

@@ -180,10 +180,10 @@ def _case_quads(ctx: Context, rows: DataFrame, kind: str) -> DataFrame:
         M.string("s", V.SKOS + "comment", "comment"),
         M.boolean("s", cfg.crm + "hasProductionTicket", "production_slip", null_as_false=False),
     ]
-    quads = M.to_quads(src, cfg.graph, triples)
+    quads = ctx.statements(src, triples)
     # Customer references carry the row keys of the customers with that number.
     kla = ctx.t.parties.where(F.col("kind") == "KLA").select(F.col("number").alias("customer_number"), "data_id")
-    ids = M.to_quads(rows.select("customer_number").join(kla, "customer_number"), cfg.graph,
+    ids = ctx.statements(rows.select("customer_number").join(kla, "customer_number"),
                      [M.string(customer, V.DCT + "identifier", F.col("data_id").cast("string"))])
     return quads.unionByName(ids)
 
@@ -230,18 +230,29 @@ def case_lookup(ctx: Context) -> DataFrame:
     conversions that use it neither join the parties again nor read them.
     """
     def build() -> DataFrame:
-        named = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(c).alias("document_id")) for kind, c in DOCUMENTS.items()])
-        held = all_case_rows(ctx).select("case_identifier", "case", F.inline(named)).where(F.col("document_id").isNotNull())
-        best = held.groupBy("kind", "document_id").agg(
+        best = _held_documents(ctx).groupBy("kind", "document_id").agg(
             F.min(F.struct("case_identifier", "case")).alias("m"), F.countDistinct("case_identifier").alias("cases"))
         return best.select("kind", "document_id", "m.case", "m.case_identifier", "cases")
 
     return ctx.once("case-lookup", build)
 
 
+def _held_documents(ctx: Context) -> DataFrame:
+    """``(case_identifier, case, kind, document_id)``: every document that a case row names."""
+    named = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(c).alias("document_id")) for kind, c in DOCUMENTS.items()])
+    return all_case_rows(ctx).select("case_identifier", "case", F.inline(named)).where(F.col("document_id").isNotNull())
+
+
 def case_index(ctx: Context, key: str) -> DataFrame:
-    """``(key, case, case_identifier)`` for one kind of document."""
+    """``(key, case, case_identifier)`` for one kind of document.
+
+    Where no part links are wanted, the lookup is not stored but planned: its
+    key is visibly unique then, so a join drops out if nothing uses the case.
+    """
     kind = next(k for k, c in DOCUMENTS.items() if c == key)
+    if not ctx.wants(V.PART):
+        held = _held_documents(ctx).where(F.col("kind") == kind).groupBy(F.col("document_id").alias(key))
+        return held.agg(F.min(F.struct("case_identifier", "case")).alias("m")).select(key, "m.case", "m.case_identifier")
     return case_lookup(ctx).where(F.col("kind") == kind).select(F.col("document_id").alias(key), "case", "case_identifier")
 
 

@@ -8,7 +8,7 @@ quads it writes and the values it could not convert.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +17,15 @@ from pyspark.sql import types as T
 
 from quadmill import config as V
 from quadmill.operators import lookups as L
-from quadmill.operators.mapping import QUAD_COLS, QUAD_SCHEMA
+from quadmill.operators.mapping import QUAD_COLS, QUAD_SCHEMA, Triple, to_quads
 from quadmill.operators.tables import STORED_QUAD_SCHEMA, PredicateTables, store_quads
 from quadmill.session import materialize, run_folder
 from quadmill.sources import codelists
 from quadmill.sources.legacy import LegacyTables, tables
 
+# What tells an entity's class and number.
+IDENTITY = (V.RDF_TYPE, V.DCT + "identifier")
+
 REJECT_SCHEMA = T.StructType(
     [
         T.StructField("job", T.StringType(), False),
@@ -56,6 +59,21 @@ class Context:
     t: LegacyTables
     cfg: V.MigrationConfig = field(default_factory=V.MigrationConfig)
     stored: dict = field(default_factory=dict, repr=False)
+    predicates: frozenset[str] | None = None
+
+    def only(self, *predicates: str) -> Context:
+        """The same tables, from which conversions make just the statements with these predicates.
+
+        Columns and lookups that no remaining statement needs drop out of the plan.
+        """
+        return replace(self, predicates=frozenset(predicates))
+
+    def wants(self, predicate: str) -> bool:
+        return self.predicates is None or predicate in self.predicates
+
+    def statements(self, rows: DataFrame, triples: list[Triple]) -> DataFrame:
+        """The statements of the wanted predicates that ``triples`` make of every row."""
+        return to_quads(rows, self.cfg.graph, [t for t in triples if self.wants(t.p)])
 
     @cached_property
     def public(self) -> DataFrame:

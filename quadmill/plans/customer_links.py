@@ -22,7 +22,7 @@ from quadmill.operators import mapping as M
 from quadmill.operators.tables import PredicateTables
 from quadmill.plans import cases as CS
 from quadmill.plans import parties as P
-from quadmill.plans.context import Context, context
+from quadmill.plans.context import IDENTITY, Context, context
 from quadmill.session import run_folder
 
 HAS_UID = V.VCARD + "hasUID"
@@ -167,9 +167,10 @@ def _attached(after: DataFrame, p: str, cls: str) -> DataFrame:
 
 def rekey_phone_owners_report(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct phone of a customer: the customer number its owner link now uses."""
-    ctx = context(spark, root)
+    ctx = context(spark, root).only(*IDENTITY, HAS_PHONE)
     cg = CustomerGraphs(ctx)
-    after = rekey_phone_owners(cg.union("telephones", "customer_ids"), cg.get("customer_ids"), ctx.cfg).graph
+    base = ctx.tables(M.union_all([cg.get("telephones"), cg.get("customer_ids")]).distinct(), "customer-graph")
+    after = rekey_phone_owners(base, cg.get("customer_ids"), ctx.cfg).stored(run_folder(spark, "rekey-phones"))
     links = G.edges(after, HAS_PHONE, None, "x", "o").select("x", _suffix("o").cast("long").alias("customer_number"))
     return _phone_rows(ctx, "KLA").join(links, "x", "left").select(
         "owner_id", "area_code", "number", "type_id", "customer_number")
@@ -177,7 +178,7 @@ def rekey_phone_owners_report(spark: SparkSession, root: str) -> DataFrame:
 
 def prune_string_uids_report(spark: SparkSession, root: str) -> DataFrame:
     """Per customer number used by a case that received a text uid: whether a text uid is left."""
-    ctx = context(spark, root)
+    ctx = context(spark, root).only(*IDENTITY, HAS_UID, V.SCHEMA + "customer")
     cg = CustomerGraphs(ctx)
     base = cg.union("cases", "customer_ids", "emails", "customers")
     after = prune_string_uids(base).graph
@@ -190,7 +191,7 @@ def prune_string_uids_report(spark: SparkSession, root: str) -> DataFrame:
 
 def relink_case_customers_report(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (case, customer number, customer row key) after pointing cases at customer cards."""
-    ctx = context(spark, root)
+    ctx = context(spark, root).only(*IDENTITY, HAS_UID, V.SCHEMA + "customer")
     cg = CustomerGraphs(ctx)
     base = cg.union("cases", "customers")
     after = relink_case_customers(base, customer_crosswalk(base, ctx.cfg)).graph
@@ -208,7 +209,7 @@ def relink_case_customers_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _phones_report(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    ctx = context(spark, root)
+    ctx = context(spark, root).only(*IDENTITY, HAS_UID, HAS_PHONE)
     cfg = ctx.cfg
     cg = CustomerGraphs(ctx)
     name, cls, res = {"KLA": ("customers", V.VCARD + "VCard", "customers"),
@@ -228,7 +229,7 @@ def _phones_report(spark: SparkSession, root: str, kind: str) -> DataFrame:
 
 
 def _emails_report(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    ctx = context(spark, root)
+    ctx = context(spark, root).only(*IDENTITY, HAS_UID, HAS_EMAIL)
     cfg = ctx.cfg
     cg = CustomerGraphs(ctx)
     name, cls, res = {"KLA": ("customers", V.VCARD + "VCard", "customers"),
@@ -274,7 +275,7 @@ def attach_building_emails(spark: SparkSession, root: str) -> DataFrame:
 def _case_party_report(spark: SparkSession, root: str, kind: str) -> DataFrame:
     ctx = context(spark, root)
     cfg = ctx.cfg
-    cg = CustomerGraphs(ctx)
+    cg = CustomerGraphs(ctx.only(*IDENTITY, cfg.crm + "contact", cfg.crm + "building"))
     name, cls, p, out = {"CON": ("contacts", V.NCO + "Contact", cfg.crm + "contact", "contact_data_id"),
                          "GEB": ("buildings", V.GEBOUW + "Gebouw", cfg.crm + "building", "building_data_id")}[kind]
     base = cg.union("cases", name)
@@ -300,7 +301,7 @@ def relink_case_buildings(spark: SparkSession, root: str) -> DataFrame:
 def _adopt_report(spark: SparkSession, root: str, kind: str) -> DataFrame:
     ctx = context(spark, root)
     cfg = ctx.cfg
-    cg = CustomerGraphs(ctx)
+    cg = CustomerGraphs(ctx.only(*IDENTITY, HAS_UID, cfg.crm + "parentId"))
     name, cls, p, out = {"CON": ("contacts", V.NCO + "Contact", V.NCO + "representative", "contact_data_id"),
                          "GEB": ("buildings", V.GEBOUW + "Gebouw", V.SCHEMA + "affiliation", "building_data_id")}[kind]
     after = adopt(cg.union("customers", name), cfg, cls, p).graph

@@ -35,9 +35,8 @@ def calculation_lines(ctx: Context) -> JobOutput:
     uuid = terms.mint_uuid(cfg.namespace, "calculation-lines", "offer-line", F.col("offer_line_id"))
     src = rows.withColumn("uuid", uuid).withColumn("s", terms.entity_iri(cfg, "calculation-lines", "uuid"))
     stub = terms.stub_iri(cfg, "offerlines", "offer_line_id")
-    quads = M.to_quads(
+    quads = ctx.statements(
         src,
-        cfg.graph,
         [
             M.a("s", cfg.crm + "CalculationLine"),
             M.string("s", V.MU + "uuid", "uuid"),
@@ -55,9 +54,8 @@ def offer_lines(ctx: Context) -> JobOutput:
     src = _with_vat(ctx, ctx.t.offer_lines)
     src = src.withColumn("uuid", terms.mint_uuid(cfg.namespace, "offerlines", "line", F.col("line_id")))
     src = src.withColumn("s", terms.entity_iri(cfg, "offerlines", "uuid"))
-    quads = M.to_quads(
+    quads = ctx.statements(
         src,
-        cfg.graph,
         [
             M.a("s", cfg.crm + "Offerline"),
             M.string("s", V.MU + "uuid", "uuid"),
@@ -90,9 +88,8 @@ def invoice_lines(ctx: Context) -> JobOutput:
     src = _with_vat(ctx, distinct_invoice_lines(ctx))
     src = src.withColumn("uuid", terms.mint_uuid(cfg.namespace, "invoicelines", "line", F.col("line_id")))
     src = src.withColumn("s", terms.entity_iri(cfg, "invoicelines", "uuid"))
-    quads = M.to_quads(
+    quads = ctx.statements(
         src,
-        cfg.graph,
         [
             M.a("s", cfg.crm + "Invoiceline"),
             M.string("s", V.MU + "uuid", "uuid"),
@@ -137,9 +134,8 @@ def supplements(ctx: Context) -> JobOutput:
     )
     src = src.withColumn("uuid", terms.mint_uuid(cfg.namespace, "invoicelines", "supplement", F.col("extra_id")))
     src = src.withColumn("s", terms.entity_iri(cfg, "invoicelines", "uuid"))
-    quads = M.to_quads(
+    quads = ctx.statements(
         src,
-        cfg.graph,
         [
             M.a("s", cfg.crm + "Invoiceline"),
             M.const_iri("s", V.DCT + "type", cfg.crm + "AccessInvoiceSupplement"),

@@ -71,9 +71,8 @@ def telephones(ctx: Context) -> JobOutput:
     )
     src = src.withColumn("s", terms.entity_iri(cfg, "telephones", "uuid"))
     owner = owner_stub(cfg, F.col("owner_kind"), F.col("owner_id"))
-    quads = M.to_quads(
+    quads = ctx.statements(
         src,
-        cfg.graph,
         [
             M.a("s", V.VCARD + "Telephone"),
             M.string("s", V.MU + "uuid", "uuid"),
@@ -118,9 +117,8 @@ def emails(ctx: Context) -> JobOutput:
     src = rows.withColumn("uuid", terms.mint_uuid(cfg.namespace, "emails", F.col("data_id"), F.col("slot")))
     src = src.withColumn("s", terms.entity_iri(cfg, "emails", "uuid"))
     owner = owner_stub(cfg, F.col("owner_kind"), F.col("owner_number"))
-    quads = M.to_quads(
+    quads = ctx.statements(
         src,
-        cfg.graph,
         [
             M.a("s", V.VCARD + "Email"),
             M.string("s", V.MU + "uuid", "uuid"),
@@ -139,9 +137,8 @@ def customer_ids(ctx: Context) -> JobOutput:
         "data_id", "number", F.col("number").cast("string").alias("uid")
     )
     ref = terms.stub_iri(cfg, "customers", "number")
-    quads = M.to_quads(
+    quads = ctx.statements(
         rows,
-        cfg.graph,
         [
             M.string(ref, V.DCT + "identifier", F.col("data_id").cast("string")),
             M.string(ref, V.VCARD + "hasUID", "uid"),
@@ -220,9 +217,8 @@ def customers(ctx: Context) -> JobOutput:
     p = p.withColumn("keyword_list", C.split_labels(F.col("keywords")))
     p = p.withColumn("org", F.coalesce(F.col("is_company"), F.lit(False)))
     ref = terms.stub_iri(cfg, "customers", "number")
-    quads = M.to_quads(
+    quads = ctx.statements(
         p,
-        cfg.graph,
         _party_triples(cfg, "customer")
         + [
             M.iri("s", V.DCT + "type", F.when(F.col("org"), F.lit(V.VCARD + "Organization")).otherwise(F.lit(V.VCARD + "Individual"))),
@@ -232,7 +228,7 @@ def customers(ctx: Context) -> JobOutput:
         ],
     )
     kw = p.select("s", F.explode("keyword_list").alias("keyword"))
-    quads = quads.unionByName(M.to_quads(kw, cfg.graph, [M.string("s", V.SCHEMA + "keywords", "keyword")]))
+    quads = quads.unionByName(ctx.statements(kw, [M.string("s", V.SCHEMA + "keywords", "keyword")]))
     rows = p.select(
         "data_id", F.col("number").alias("uid"),
         F.when(F.col("org"), F.lit("organization")).otherwise(F.lit("individual")).alias("kind"),
@@ -246,9 +242,8 @@ def customers(ctx: Context) -> JobOutput:
 def _child_parties(ctx: Context, code: str, name: str) -> JobOutput:
     cfg = ctx.cfg
     p = _mint(cfg, _party_common(ctx, code), name)
-    quads = M.to_quads(
+    quads = ctx.statements(
         p,
-        cfg.graph,
         _party_triples(cfg, name)
         + [
             M.integer("s", V.SCHEMA + "position", "number"),

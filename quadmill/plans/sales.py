@@ -19,7 +19,7 @@ from quadmill.operators import lookups as L
 from quadmill.operators import mapping as M
 from quadmill.plans import cases as CS
 from quadmill.plans import staff as ST
-from quadmill.plans.context import Context, JobOutput, context
+from quadmill.plans.context import IDENTITY, Context, JobOutput, context
 
 UNDEFINED = "undefined"
 DATE_FIELDS = ("expected_date", "required_date", "fixed_date")
@@ -112,10 +112,10 @@ def offers_orders(ctx: Context) -> JobOutput:
                   null_as_false=False),
         M.iri(M.guard(F.col("is_order"), F.col("case")), V.SCHEMA + "deliveryMethod", delivery),
     ]
-    quads = M.to_quads(src, cfg.graph, triples)
+    quads = ctx.statements(src, triples)
     techs = src.where("is_order").select("order", F.explode("technicians").alias("sid"))
     techs = techs.withColumn("employee", ST.employee_iri(cfg, F.col("sid")))
-    quads = quads.unionByName(M.to_quads(techs, cfg.graph, [M.iri("order", cfg.crm + "plannedTechnicians", "employee")]))
+    quads = quads.unionByName(ctx.statements(techs, [M.iri("order", cfg.crm + "plannedTechnicians", "employee")]))
     rows = src.select(
         "offer_id", "case_identifier", "issued", "offer_number", "intro", "outro", "version", "source", "is_order",
         "order_issued", "target_date", "due_date", "hours", "persons", "finished", "delivery", "deposit_required",
@@ -162,9 +162,8 @@ def requests(ctx: Context) -> JobOutput:
     def emp(c: str) -> F.Column:
         return F.when(F.col(c).isNotNull(), ST.employee_iri(cfg, F.col(c)))
 
-    quads = M.to_quads(
+    quads = ctx.statements(
         src,
-        cfg.graph,
         [
             M.a("s", cfg.crm + "Request"),
             M.string("s", V.MU + "uuid", "uuid"),
@@ -215,9 +214,8 @@ def interventions(ctx: Context) -> JobOutput:
     src = src.withColumn("employee", F.when(F.col("employee_staff_id").isNotNull(),
                                             ST.employee_iri(cfg, F.col("employee_staff_id"))))
     src = src.withColumn("order", F.when(F.col("origin_order").isNotNull(), entity(cfg, "orders", F.col("origin_order"))))
-    quads = M.to_quads(
+    quads = ctx.statements(
         src,
-        cfg.graph,
         [
             M.a("s", cfg.crm + "Intervention"),
             M.string("s", V.MU + "uuid", "uuid"),
@@ -235,7 +233,7 @@ def interventions(ctx: Context) -> JobOutput:
         ],
     )
     techs = src.select("s", F.explode("technicians").alias("sid")).withColumn("employee", ST.employee_iri(cfg, F.col("sid")))
-    quads = quads.unionByName(M.to_quads(techs, cfg.graph, [M.iri("s", cfg.crm + "plannedTechnicians", "employee")]))
+    quads = quads.unionByName(ctx.statements(techs, [M.iri("s", cfg.crm + "plannedTechnicians", "employee")]))
     rows = src.select(
         "intervention_id", "issued", "description", "comment", F.col("persons_").alias("persons"),
         F.col("employee_staff_id").alias("employee_id"), F.col("origin_order").alias("origin_order_id"),
@@ -322,36 +320,36 @@ def _case_stage(ctx: Context) -> DataFrame:
 
 def prune_offer_stubs_report(spark: SparkSession, root: str) -> DataFrame:
     """Per offer link of a request case: whether it survives once offers are converted parts."""
-    ctx = context(spark, root)
+    ctx = context(spark, root).only(*IDENTITY, V.PART, V.EXT + "offer")
     cq = _case_stage(ctx)
-    base = ctx.stage(M.union_all([cq, offers_orders(ctx).quads]).distinct(), "sales-graph")
+    base = ctx.stage(M.union_all([cq, offers_orders(ctx).statements]).distinct(), "sales-graph")
     after = prune_converted_stubs(base, ctx.cfg, V.EXT + "offer", "offers", V.SCHEMA + "Offer").graph
     return _link_report(cq, after, V.EXT + "offer", "offer_id")
 
 
 def prune_order_stubs_report(spark: SparkSession, root: str) -> DataFrame:
     """Per order link of a request case: whether it survives once orders are converted parts."""
-    ctx = context(spark, root)
+    ctx = context(spark, root).only(*IDENTITY, V.PART, V.EXT + "order")
     cq = _case_stage(ctx)
-    base = ctx.stage(M.union_all([cq, offers_orders(ctx).quads]).distinct(), "sales-graph")
+    base = ctx.stage(M.union_all([cq, offers_orders(ctx).statements]).distinct(), "sales-graph")
     after = prune_converted_stubs(base, ctx.cfg, V.EXT + "order", "orders", V.DOC + "PurchaseOrder").graph
     return _link_report(cq, after, V.EXT + "order", "order_id")
 
 
 def prune_request_stubs_report(spark: SparkSession, root: str) -> DataFrame:
     """Per request link of a request case: whether it survives once requests are converted parts."""
-    ctx = context(spark, root)
+    ctx = context(spark, root).only(*IDENTITY, V.PART, V.EXT + "request")
     cq = _case_stage(ctx)
-    base = ctx.stage(M.union_all([cq, requests(ctx).quads]).distinct(), "sales-graph")
+    base = ctx.stage(M.union_all([cq, requests(ctx).statements]).distinct(), "sales-graph")
     after = prune_converted_stubs(base, ctx.cfg, V.EXT + "request", "requests", ctx.cfg.crm + "Request").graph
     return _link_report(cq, after, V.EXT + "request", "request_id")
 
 
 def prune_intervention_stubs_report(spark: SparkSession, root: str) -> DataFrame:
     """Per intervention link of a repair case: whether it survives once interventions are converted."""
-    ctx = context(spark, root)
+    ctx = context(spark, root).only(*IDENTITY, V.PART, V.EXT + "intervention")
     cq = _case_stage(ctx)
-    base = ctx.stage(M.union_all([cq, interventions(ctx).quads]).distinct(), "sales-graph")
+    base = ctx.stage(M.union_all([cq, interventions(ctx).statements]).distinct(), "sales-graph")
     after = prune_converted_stubs(base, ctx.cfg, V.EXT + "intervention", "interventions",
                                   ctx.cfg.crm + "Intervention").graph
     return _link_report(cq, after, V.EXT + "intervention", "intervention_id")
@@ -361,10 +359,10 @@ def relink_offer_lines_report(spark: SparkSession, root: str) -> DataFrame:
     """Per offer line with an offer id: whether it now points at the converted offer."""
     from quadmill.plans import lines as LN
 
-    ctx = context(spark, root)
+    ctx = context(spark, root).only(*IDENTITY, V.DCT + "isPartOf")
     cfg = ctx.cfg
     lq = ctx.stage(LN.offer_lines(ctx).quads, "offer-lines")
-    base = ctx.stage(M.union_all([lq, offers_orders(ctx).quads]).distinct(), "sales-graph")
+    base = ctx.stage(M.union_all([lq, offers_orders(ctx).statements]).distinct(), "sales-graph")
     after = relink_stubs(base, cfg, V.DCT + "isPartOf", "offers", V.SCHEMA + "Offer", cfg.crm + "Offerline").graph
     subj = _id_of(lq, "x", "line_id").join(G.typed(lq, cfg.crm + "Offerline", None, "x"), ["g", "x"], "left_semi")
     rel = _relinked(after, V.DCT + "isPartOf", V.SCHEMA + "Offer", cfg, subj.select("x", F.col("line_id").cast("long")), "line_id")
@@ -376,10 +374,10 @@ def relink_order_lines_report(spark: SparkSession, root: str) -> DataFrame:
     """Per invoice line with an order id: whether it is now part of the converted order."""
     from quadmill.plans import lines as LN
 
-    ctx = context(spark, root)
+    ctx = context(spark, root).only(*IDENTITY, V.DCT + "isPartOf", V.PROV + "wasDerivedFrom")
     cfg = ctx.cfg
     lq = ctx.stage(LN.invoice_lines(ctx).quads, "invoice-lines")
-    base = ctx.stage(M.union_all([lq, offers_orders(ctx).quads]).distinct(), "sales-graph")
+    base = ctx.stage(M.union_all([lq, offers_orders(ctx).statements]).distinct(), "sales-graph")
     after = relink_stubs(base, cfg, V.PROV + "wasDerivedFrom", "orders", V.DOC + "PurchaseOrder",
                          cfg.crm + "Invoiceline", V.DCT + "isPartOf").graph
     subj = _id_of(lq, "x", "line_id").join(G.typed(lq, cfg.crm + "Invoiceline", None, "x"), ["g", "x"], "left_semi")
@@ -404,10 +402,10 @@ def relink_order_events_report(spark: SparkSession, root: str) -> DataFrame:
     """Per order planning event: whether it now points at the converted order."""
     from quadmill.plans import events as EV
 
-    ctx = context(spark, root)
+    ctx = context(spark, root).only(*IDENTITY, V.DCT + "subject")
     cfg = ctx.cfg
     ev = EV.order_events(ctx)
-    hit = _event_report(ctx, ev, offers_orders(ctx).quads, "orders", V.DOC + "PurchaseOrder")
+    hit = _event_report(ctx, ev, offers_orders(ctx).statements, "orders", V.DOC + "PurchaseOrder")
     rows = ev.rows.select("offer_id").withColumn("x", terms.entity_iri(
         cfg, "calendar-events", terms.mint_uuid(cfg.namespace, "calendar-events", "order", F.col("offer_id"))))
     return rows.join(hit, "x", "left").select("offer_id", F.coalesce("relinked", F.lit(False)).alias("relinked"))
@@ -417,9 +415,9 @@ def relink_request_events_report(spark: SparkSession, root: str) -> DataFrame:
     """Per visit event: whether it now points at the converted request."""
     from quadmill.plans import events as EV
 
-    ctx = context(spark, root)
+    ctx = context(spark, root).only(*IDENTITY, V.DCT + "subject")
     ev = EV.request_events(ctx)
-    hit = _event_report(ctx, ev, requests(ctx).quads, "requests", ctx.cfg.crm + "Request")
+    hit = _event_report(ctx, ev, requests(ctx).statements, "requests", ctx.cfg.crm + "Request")
     rows = ev.rows.select("visit_id", "request_id").distinct()
     done = hit.select("x", "relinked")
     req_done = done.join(G.edges(ev.quads, V.DCT + "subject", None, "x", "stub").select("x", "stub"), "x").select(
@@ -432,10 +430,10 @@ def relink_intervention_events_report(spark: SparkSession, root: str) -> DataFra
     """Per repair appointment event: whether it now points at the converted intervention."""
     from quadmill.plans import events as EV
 
-    ctx = context(spark, root)
+    ctx = context(spark, root).only(*IDENTITY, V.DCT + "subject")
     cfg = ctx.cfg
     ev = EV.intervention_events(ctx)
-    hit = _event_report(ctx, ev, interventions(ctx).quads, "interventions", cfg.crm + "Intervention")
+    hit = _event_report(ctx, ev, interventions(ctx).statements, "interventions", cfg.crm + "Intervention")
     rows = ev.rows.select("appointment_id", "intervention_id").withColumn("x", terms.entity_iri(
         cfg, "calendar-events", terms.mint_uuid(cfg.namespace, "calendar-events", "appointment", F.col("appointment_id"))))
     return rows.join(hit, "x", "left").select(
@@ -444,11 +442,11 @@ def relink_intervention_events_report(spark: SparkSession, root: str) -> DataFra
 
 def relink_request_origins_report(spark: SparkSession, root: str) -> DataFrame:
     """Per converted request with an origin repair: whether it now points at the intervention."""
-    ctx = context(spark, root)
+    ctx = context(spark, root).only(*IDENTITY, V.PROV + "hadPrimarySource")
     cfg = ctx.cfg
     rq = requests(ctx)
     rqq = ctx.stage(rq.quads, "requests")
-    base = ctx.stage(M.union_all([rqq, interventions(ctx).quads]).distinct(), "sales-graph")
+    base = ctx.stage(M.union_all([rqq, interventions(ctx).statements]).distinct(), "sales-graph")
     after = relink_stubs(base, cfg, V.PROV + "hadPrimarySource", "interventions", cfg.crm + "Intervention",
                          cfg.crm + "Request").graph
     subj = _id_of(rqq, "x", "request_id").join(G.typed(rqq, cfg.crm + "Request", None, "x"), ["g", "x"], "left_semi")
@@ -461,9 +459,9 @@ def relink_request_origins_report(spark: SparkSession, root: str) -> DataFrame:
 
 def inherit_request_source_report(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (request, source) statements derived from the offers of the same case."""
-    ctx = context(spark, root)
+    ctx = context(spark, root).only(*IDENTITY, V.PART, V.DCT + "source")
     cq = _case_stage(ctx)
-    base = ctx.stage(M.union_all([cq, requests(ctx).quads, offers_orders(ctx).quads]).distinct(), "sales-graph")
+    base = ctx.stage(M.union_all([cq, requests(ctx).statements, offers_orders(ctx).statements]).distinct(), "sales-graph")
     rw = inherit_request_source(base, ctx.cfg)
     ids = _id_of(base, "s", "request_id")
     return rw.added.join(ids, ["g", "s"]).select(F.col("request_id").cast("long").alias("request_id"),

@@ -40,9 +40,8 @@ def employees(ctx: Context) -> JobOutput:
     kind = F.when(F.col("technician"), F.lit(cfg.concept("employee_technician"))).otherwise(
         F.lit(cfg.concept("employee_administrative"))
     )
-    quads = M.to_quads(
+    quads = ctx.statements(
         src,
-        cfg.graph,
         [
             M.a("s", V.PERSON + "Person"),
             M.string("s", V.MU + "uuid", "uuid"),
@@ -83,9 +82,8 @@ def working_hours(ctx: Context) -> JobOutput:
     src = src.withColumn("uuid", terms.mint_uuid(cfg.namespace, "technical-working-activities", F.col("invoice_id"), F.col("position")))
     src = src.withColumn("s", terms.entity_iri(cfg, "technical-working-activities", "uuid"))
     src = src.withColumn("employee", F.when(F.col("staff_id").isNotNull(), employee_iri(cfg, F.col("staff_id"))))
-    quads = M.to_quads(
+    quads = ctx.statements(
         src,
-        cfg.graph,
         [
             M.a("s", cfg.crm + "TechnicalWork"),
             M.string("s", V.MU + "uuid", "uuid"),

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from quadmill.plans import cases, events, invoices, lines, parties, sales, staff
-from quadmill.plans.context import context
+from quadmill.plans.context import IDENTITY, context
 
 CONVERSIONS = {
     "invoice_lines": lines.invoice_lines,
@@ -47,3 +47,17 @@ def test_no_python_and_no_pairing(spark, small_dir, name):
 def test_code_lists_are_broadcast(spark, small_dir):
     text = plan_text(lines.invoice_lines(context(spark, small_dir)).rows)
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_wanted_predicates_prune_columns_and_lookups(spark, small_dir):
+    """Without the statements that need them, case lookup, code lists and staff are not even read."""
+    ctx = context(spark, small_dir)
+    assert {r.p for r in invoices.invoices(ctx.only(*IDENTITY)).quads.select("p").distinct().collect()} == set(IDENTITY)
+    text = plan_text(invoices.invoices(ctx.only(*IDENTITY)).quads)
+    assert "net_amount" not in text and "vat_rate_id" not in text and "case-lookup" not in text
+    text = plan_text(sales.offers_orders(ctx.only(*IDENTITY)).quads)
+    assert "intro" not in text and "staff" not in text and "case-lookup" not in text
+
+
+def test_no_wanted_predicate_gives_no_statement(spark, small_dir):
+    assert lines.offer_lines(context(spark, small_dir).only("http://none.example/p")).quads.count() == 0
