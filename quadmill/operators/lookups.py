@@ -21,17 +21,20 @@ def codes_by_class(quads: DataFrame, cls: str, key_pred: str = V.DCT + "identifi
 
 
 def codes_by_scheme(quads: DataFrame, scheme: str, graph: str | None = None) -> DataFrame:
-    """``(key, iri)`` for the concepts of one concept scheme."""
+    """``(key, iri)`` for the concepts of one concept scheme; lowest IRI per key."""
+    return _concept_keys(quads, scheme, graph).groupBy("key").agg(F.min("iri").alias("iri"))
+
+
+def _concept_keys(quads: DataFrame, scheme: str, graph: str | None) -> DataFrame:
     in_scheme = G.edges(quads, V.SKOS + "inScheme", graph, "iri", "scheme").where(F.col("scheme") == scheme)
     keys = G.values(quads, V.DCT + "identifier", graph, "iri", "key").select("g", "iri", "key")
     concepts = G.typed(quads, V.SKOS + "Concept", graph, "iri")
-    out = keys.join(in_scheme.select("g", "iri"), ["g", "iri"], "left_semi").join(concepts, ["g", "iri"], "left_semi")
-    return out.groupBy("key").agg(F.min("iri").alias("iri"))
+    return keys.join(in_scheme.select("g", "iri"), ["g", "iri"], "left_semi").join(concepts, ["g", "iri"], "left_semi")
 
 
 def labels_by_scheme(quads: DataFrame, scheme: str, graph: str | None = None) -> DataFrame:
-    """``(key, lang, label)``: preferred label per concept key and language (lowest label wins)."""
-    concepts = codes_by_scheme(quads, scheme, graph)
+    """``(key, lang, label)``: preferred label per concept key and language (lowest label of all concepts with the key)."""
+    concepts = _concept_keys(quads, scheme, graph)
     labels = G.values(quads, V.SKOS + "prefLabel", graph, "iri", "label").select("iri", "label", "lang")
     return concepts.join(labels, "iri").groupBy("key", "lang").agg(F.min("label").alias("label"))
 

@@ -60,17 +60,30 @@ def loose_matches(spark: SparkSession, root: str) -> DataFrame:
     return found.where(~F.array_contains("matches", F.col("value"))).select("field", "value", "matches", "occurrences")
 
 
-def printed_names(spark: SparkSession, root: str) -> DataFrame:
-    """Every party under its full name, with the honorific in its own language."""
+def honorific_labels(spark: SparkSession, root: str) -> DataFrame:
+    """``(_id, language, honorific)`` from the stored code lists: the lowest label of any concept with that id."""
     concepts = P.solutions(stored_quads(spark, root).where(F.col("g") == PUBLIC_GRAPH), (
         ("?c", V.SKOS + "inScheme", HONORIFICS), ("?c", V.RDF_TYPE, V.SKOS + "Concept"), ("?c", V.DCT + "identifier", "?id"),
         ("?c", V.SKOS + "prefLabel", "?label"),
     ))
-    labels = concepts.groupBy(F.col("id.text").alias("_id"), F.col("label.lang").alias("language")).agg(
+    return concepts.groupBy(F.col("id.text").alias("_id"), F.col("label.lang").alias("language")).agg(
         F.min("label.text").alias("honorific"))
+
+
+def codelist_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Label of each honorific in each language that parties use, with their number; NULL where the code lists have none."""
+    used = context(spark, root).t.parties.where(F.col("honorific_id").isNotNull()).groupBy(
+        "honorific_id", C.language_tag(F.col("language_id")).alias("language")).agg(F.count("*").alias("parties"))
+    used = used.withColumn("_id", F.col("honorific_id").cast("string"))
+    return used.join(honorific_labels(spark, root), ["_id", "language"], "left").select(
+        "honorific_id", F.col("language").alias("lang"), F.col("honorific").alias("label"), "parties")
+
+
+def printed_names(spark: SparkSession, root: str) -> DataFrame:
+    """Every party under its full name, with the honorific in its own language."""
     parties = context(spark, root).t.parties.select(
         "data_id", C.language_tag(F.col("language_id")).alias("language"), F.col("honorific_id").cast("string").alias("_id"),
         "prefix", "name", "suffix", F.coalesce("print_before", F.lit(False)).alias("_first"))
-    named = parties.join(labels, ["_id", "language"], "left")
+    named = parties.join(honorific_labels(spark, root), ["_id", "language"], "left")
     before, after = F.when(F.col("_first"), F.col("honorific")), F.when(~F.col("_first"), F.col("honorific"))
     return named.select("data_id", "language", "honorific", F.concat_ws(" ", before, "prefix", "name", "suffix", after).alias("full_name"))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadmill import config as V
-from quadmill.functions import cleaning as C
 from quadmill.functions import terms
 from quadmill.operators import graph as G
 from quadmill.operators import lookups as L
@@ -133,20 +132,3 @@ def codelist_by_class(spark: SparkSession, root: str) -> DataFrame:
     ]
     codes = M.union_all([p.select("codelist", "key", "iri", F.lit(None).cast("long").alias("staff_id")) for p in parts])
     return codes.unionByName(staff_codes.select(F.lit("employee").alias("codelist"), "key", "iri", "staff_id"))
-
-
-def codelist_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Honorific label per id and language tag as used by the parties.
-
-    One row per (honorific id, language tag) that occurs on a party, with the
-    label from the code-list graph (NULL when the code list has none) and the
-    number of parties using it.
-    """
-    ctx = context(spark, root)
-    used = ctx.t.parties.where(F.col("honorific_id").isNotNull()).groupBy(
-        F.col("honorific_id"), C.language_tag(F.col("language_id")).alias("lang")
-    ).agg(F.count(F.lit(1)).alias("parties"))
-    labels = ctx.honorific_labels.select(F.col("key").alias("_k"), F.col("lang").alias("_l"), "label")
-    return used.join(
-        F.broadcast(labels), (F.col("honorific_id").cast("string") == F.col("_k")) & (F.col("lang") == F.col("_l")), "left"
-    ).select("honorific_id", "lang", "label", "parties")

@@ -5,8 +5,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from quadmill import config as V
-from quadmill.plans import staff
+from quadmill.operators import lookups
+from quadmill.operators.mapping import QUAD_SCHEMA
+from quadmill.plans import invoices, staff
+from quadmill.plans.context import context
 
 
 def test_code_lists_are_unique_per_key_and_match_configuration(spark, small_dir):
@@ -32,3 +37,31 @@ def test_employees_resolve_to_the_lowest_staff_id_per_exact_first_name(spark, sm
     got = {r["key"]: r["staff_id"] for r in staff.codelist_by_class(spark, small_dir).collect()
            if r["codelist"] == "employee"}
     assert got == lowest
+
+
+def test_configured_honorifics_stand_in_printed_buyer_names(spark, small_dir):
+    """The labels are made up for the test."""
+    cfg = V.MigrationConfig(honorifics={1: {"nl": "Label-nl", "fr": "Label-fr"}})
+    ctx = context(spark, small_dir, cfg)
+    assert {tuple(r) for r in ctx.honorific_labels.collect()} == {("1", "nl", "Label-nl"), ("1", "fr", "Label-fr")}
+    party = {r["data_id"]: r for r in ctx.t.parties.collect()}
+    buyers = invoices.snapshot_rows(ctx).where(F.col("role") == "buyer").select("party_data_id", "full_name").collect()
+    found = 0
+    for r in buyers:
+        p = party.get(r["party_data_id"])
+        label = {1: "Label-nl", 2: "Label-fr"}.get(p["language_id"]) if p and p["honorific_id"] == 1 else None
+        assert ("Label-" in (r["full_name"] or "")) == bool(label), r
+        assert not label or label in r["full_name"]
+        found += bool(label)
+    assert found
+
+
+def test_labels_come_from_every_concept_with_the_id(spark):
+    scheme, rows = "http://x.example/scheme", []
+    for s, lang in (("http://x.example/a", "nl"), ("http://x.example/b", "fr")):
+        rows += [("g", s, V.RDF_TYPE, V.SKOS + "Concept", "iri", "", ""), ("g", s, V.SKOS + "inScheme", scheme, "iri", "", ""),
+                 ("g", s, V.DCT + "identifier", "7", "literal", V.XSD_STRING, ""),
+                 ("g", s, V.SKOS + "prefLabel", f"label {lang}", "literal", V.RDF_LANGSTRING, lang)]
+    quads = spark.createDataFrame(rows, QUAD_SCHEMA)
+    assert {tuple(r) for r in lookups.labels_by_scheme(quads, scheme).collect()} == {("7", "nl", "label nl"), ("7", "fr", "label fr")}
+    assert [tuple(r) for r in lookups.codes_by_scheme(quads, scheme).collect()] == [("7", "http://x.example/a")]
