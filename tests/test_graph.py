@@ -41,6 +41,15 @@ def test_rewrites_store_only_what_they_change(spark, small_dir):
     assert third.of("q", "none").count() == 0
 
 
+def test_a_replacement_reads_the_changed_statements_once(spark):
+    held = quads(spark, [("a", "p", "1", "literal", "", ""), ("b", "p", "2", "literal", "", "")])
+    one, new = held.where("s = 'a'"), quads(spark, [("a", "p", "3", "literal", "", "")])
+    changed = G.apply(held, one, new.unionByName(held.where("s = 'b'")), ["p"]).changed
+    assert sorted((r.s, r.o) for r in changed.collect()) == [("a", "3"), ("b", "2")]
+    assert sorted((r.s, r.o) for r in G.apply(held, one, one, ["p"]).changed.collect()) == [("a", "1"), ("b", "2")]
+    assert "Join" not in changed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_shared_predicates_are_added_up(spark, small_dir):
     part = lambda *rows: context(spark, small_dir).tables(
         spark.createDataFrame([("g", "a", p, "1", "literal", "", "", n) for p, n in rows], SUPPORTED_SCHEMA), "part")

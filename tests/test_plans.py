@@ -3,10 +3,13 @@ and broadcast the configured code lists."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
 from quadmill.plans import cases, events, invoices, lines, parties, sales, staff
-from quadmill.plans.context import IDENTITY, context
+from quadmill.plans.context import IDENTITY, Context, context
+from quadmill.sources.legacy import LegacyTables, schema
 
 CONVERSIONS = {
     "invoice_lines": lines.invoice_lines,
@@ -61,3 +64,19 @@ def test_wanted_predicates_prune_columns_and_lookups(spark, small_dir):
 
 def test_no_wanted_predicate_gives_no_statement(spark, small_dir):
     assert lines.offer_lines(context(spark, small_dir).only("http://none.example/p")).quads.count() == 0
+
+
+def test_statements_about_a_line_need_no_shuffle(spark, small_dir):
+    """Only the lines themselves are shuffled, to drop repeats; what is said about each is stored as it comes."""
+    text = plan_text(lines.invoice_lines(context(spark, small_dir)).own)
+    assert "hashpartitioning(line_id" in text and "hashpartitioning(s#" not in text
+
+
+def test_lines_that_repeat_a_key_make_each_statement_once(spark, small_dir):
+    # Made-up lines: one comes twice with two amounts, two have no key.
+    rows = [(k, 7, None, 1, "EUR", "text", Decimal(a)) for k, a in ((1, 5), (1, 6), (2, 5), (None, 5), (None, 5))]
+    table = spark.createDataFrame(rows, schema("offer_lines"))
+    job = lines.offer_lines(Context(spark, LegacyTables(spark, small_dir, {"offer_lines": table})))
+    found = job.quads.collect()
+    assert len(found) == len(set(found)) == job.statements.distinct().count()
+    assert len({r.s for r in job.own.collect()}) == 1, "only the line with a key of its own"
