@@ -25,6 +25,10 @@ def same(a, b) -> bool:
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_conversions_write_each_statement_once(whole):
+    assert len({folder for folder, _ in whole.graph_after("conversions").folders.values()}) == 1
+
+
 def test_resumed_run_reaches_the_same_graph(spark, small_dir, whole):
     ctx = context(spark, small_dir)
     out = run_folder(spark, "migration-test")
