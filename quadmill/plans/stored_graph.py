@@ -126,7 +126,7 @@ def load_turtle(spark: SparkSession, source: str, out: str) -> DataFrame:
     Statements are stored under ``out/quads``, lines that are none under
     ``out/unreadable``.
     """
-    lines = turtle.read_graph(spark, source).dropDuplicates(["g", "value"])
+    lines = turtle.parse(turtle.graph_lines(spark, source).distinct(), F.col("name"))
     read = materialize(lines, f"{out}/lines")
     store_quads(read.where("readable").select(*M.QUAD_COLS).distinct(), f"{out}/quads")
     read.where("not readable").select("g", "value").write.parquet(f"{out}/unreadable")

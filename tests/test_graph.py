@@ -14,6 +14,7 @@ from quadmill.operators.tables import SUPPORTED_SCHEMA, merged
 from quadmill.plans import lines as LN
 from quadmill.plans import parties as P
 from quadmill.plans.context import context
+from quadmill.plans.stored_graph import load_turtle
 from quadmill.session import run_folder
 from quadmill.sources import turtle as TTL
 
@@ -119,3 +120,12 @@ def test_output_does_not_depend_on_partitioning(spark, small_dir):
     ctx.t.invoice_lines = ctx.t.invoice_lines.repartition(7)
     b = LN.invoice_lines(ctx).quads
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_lines_are_made_distinct_before_they_are_parsed(spark):
+    one = quads(spark, [("http://a.example/s", "http://a.example/p", "x\n\"y\"", "literal", V.XSD_STRING, "")])
+    out = run_folder(spark, "turtle-twice")
+    TTL.write_graph(one.unionByName(one), out)
+    assert TTL.graph_lines(spark, out).columns == ["name", "value"]
+    loaded = load_turtle(spark, out, run_folder(spark, "loaded")).collect()
+    assert [(r.graph, r.readable, r.o) for r in loaded] == [(GRAPH, True, "x\n\"y\"")]
