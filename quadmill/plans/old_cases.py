@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quadmill import config as V
-from quadmill.operators.mapping import QUAD_COLS, union_all
+from quadmill.operators.mapping import QUAD_COLS, distinct, union_all
 from quadmill.plans import cases, migration
-from quadmill.plans.context import Context, context
+from quadmill.plans.context import IDENTITY, Context, context
 
 STORED_GRAPH = "http://crm.example/graphs/business"
 
@@ -23,8 +23,10 @@ def _stored(spark: SparkSession, root: str) -> tuple[Context, DataFrame]:
 
 
 def _both(spark: SparkSession, root: str) -> tuple[Context, DataFrame]:
+    """The stored graph with the new cases, of which only class, identifier and parts matter to old ones."""
     ctx, old = _stored(spark, root)
-    return ctx, ctx.stage(union_all([old, cases.case_quads(ctx)]).distinct(), "cases-with-old")
+    new = cases.case_statements(ctx.only(*IDENTITY, V.PART))
+    return ctx, ctx.stage(distinct(union_all([old, new])), "cases-with-old")
 
 
 def move_case_parts(spark: SparkSession, root: str) -> DataFrame:
