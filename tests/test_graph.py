@@ -129,3 +129,15 @@ def test_lines_are_made_distinct_before_they_are_parsed(spark):
     assert TTL.graph_lines(spark, out).columns == ["name", "value"]
     loaded = load_turtle(spark, out, run_folder(spark, "loaded")).collect()
     assert [(r.graph, r.readable, r.o) for r in loaded] == [(GRAPH, True, "x\n\"y\"")]
+
+
+def plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_purging_a_few_subjects_shuffles_no_statement(spark):
+    held = quads(spark, [(f"s{i}", "p", "o", "iri", "", "") for i in range(6)])
+    purged = G.purge(held, held.where("s in ('s1', 's4')"))
+    assert "SortMergeJoin" not in plan(purged.changed) and "SortMergeJoin" not in plan(purged.removed)
+    assert sorted(r.s for r in purged.changed.collect()) == ["s0", "s2", "s3", "s5"]
+    assert sorted(r.s for r in purged.removed.collect()) == ["s1", "s4"]
