@@ -141,3 +141,12 @@ def test_purging_a_few_subjects_shuffles_no_statement(spark):
     assert "SortMergeJoin" not in plan(purged.changed) and "SortMergeJoin" not in plan(purged.removed)
     assert sorted(r.s for r in purged.changed.collect()) == ["s0", "s2", "s3", "s5"]
     assert sorted(r.s for r in purged.removed.collect()) == ["s1", "s4"]
+
+
+def test_replaced_links_are_found_once(spark):
+    held = quads(spark, [("a", "p", "x", "iri", "", ""), ("b", "p", "y", "iri", "", ""), ("c", "q", "x", "iri", "", "")])
+    new = spark.createDataFrame([(GRAPH, "x", "z"), (GRAPH, "x", "w")], "g string, old string, new string")
+    moved = G.relink(held, "p", new)
+    assert plan(moved.changed).count("SortMergeJoin") == 1
+    assert sorted((r.s, r.o) for r in moved.changed.collect()) == [("a", "w"), ("a", "z"), ("b", "y")]
+    assert [(r.s, r.o) for r in moved.removed.collect()] == [("a", "x")] and moved.added.count() == 2
