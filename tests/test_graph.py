@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 
 from pyspark.sql import functions as F
 
 from quadmill import config as V
 from quadmill.operators import graph as G
 from quadmill.operators.mapping import QUAD_COLS, QUAD_SCHEMA
-from quadmill.operators.tables import SUPPORTED_SCHEMA, merged
+from quadmill.operators.tables import SUPPORTED_SCHEMA, joined, merged
+from quadmill.plans import customer_links as CL
 from quadmill.plans import lines as LN
 from quadmill.plans import parties as P
 from quadmill.plans.context import context
@@ -38,6 +40,27 @@ def test_rewrites_store_only_what_they_change(spark, small_dir):
     third = store(G.purge(second, spark.createDataFrame([("g", "b")], "g string, s string")))
     assert held(third) == [("a", "p", "1")] and set(third.folders) == {"p"}
     assert store(G.purge(third, spark.createDataFrame([("g", "c")], "g string, s string"))) is third
+
+
+def test_rewrites_of_different_predicates_run_at_the_same_time(spark, small_dir):
+    """Neither chain can pass its first step before the other one has begun."""
+    row = lambda s, p, o: ("g", s, p, o, "literal", "", "")
+    make = lambda *rows: spark.createDataFrame(list(rows), QUAD_SCHEMA)
+    begun = threading.Barrier(2, timeout=60)
+    first = context(spark, small_dir).tables(make(row("a", "p", "1"), row("a", "q", "2"), row("a", "r", "3")), "first")
+
+    def drop(g):
+        begun.wait()
+        return G.apply(g, make(row("a", "q", "2")), None, ["q"])
+
+    def replace(g):
+        begun.wait()
+        return G.apply(g, make(row("a", "p", "1")), make(row("a", "p", "4")), ["p"])
+
+    add = lambda g: G.apply(g, None, make(row("b", "p", "5"), row("b", "s", "6")), ["p", "s"])
+    after = G.side_by_side(first, [{"drop": drop}, {"replace": replace, "add": add}])
+    assert sorted((r.s, r.p, r.o) for r in after.all().collect()) == [("a", "p", "4"), ("a", "r", "3"), ("b", "p", "5"), ("b", "s", "6")]
+    assert after.statements == 4 and after.folders["r"] == first.folders["r"]
     assert held(first) == [("a", "p", "1"), ("a", "q", "2"), ("b", "r", "4")], "earlier graphs stay readable"
     assert third.of("q", "none").count() == 0
 
