@@ -61,6 +61,21 @@ def test_rewrites_of_different_predicates_run_at_the_same_time(spark, small_dir)
     after = G.side_by_side(first, [{"drop": drop}, {"replace": replace, "add": add}])
     assert sorted((r.s, r.p, r.o) for r in after.all().collect()) == [("a", "p", "4"), ("a", "r", "3"), ("b", "p", "5"), ("b", "s", "6")]
     assert after.statements == 4 and after.folders["r"] == first.folders["r"]
+
+
+def test_party_links_that_run_together_change_different_predicates(spark, small_dir, monkeypatch):
+    together = []
+
+    def one_by_one(graph, chains):
+        after = [G.chained(graph, chain) for chain in chains]
+        together.append([{p for p in {*graph.folders, *a.folders} if a.folders.get(p) != graph.folders.get(p)} for a in after])
+        return joined(graph, after)
+
+    monkeypatch.setattr(G, "side_by_side", one_by_one)
+    counts = {r.kind: r for r in CL.migrate_customers(spark, small_dir).collect()}
+    assert counts["customer"].phones and counts["contact"].adopted and counts["building"].emails
+    (changed,) = together
+    assert len(changed) > 1 and sum(map(len, changed)) == len(set().union(*changed))
     assert held(first) == [("a", "p", "1"), ("a", "q", "2"), ("b", "r", "4")], "earlier graphs stay readable"
     assert third.of("q", "none").count() == 0
 
