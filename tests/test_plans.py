@@ -72,6 +72,16 @@ def test_statements_about_a_line_need_no_shuffle(spark, small_dir):
     assert "hashpartitioning(line_id" in text and "hashpartitioning(s#" not in text
 
 
+def test_stubs_of_offer_lines_need_no_shuffle(spark):
+    # Made-up lines: the last one comes twice.
+    rows = [(i, 1, 1, i, "EUR", "text", Decimal("1.0000")) for i in (1, 2, 3, 3)]
+    table = spark.createDataFrame(rows, schema("offer_lines"))
+    job = lines.calculation_lines(Context(spark, LegacyTables(spark, "", {"offer_lines": table})))
+    stubs = [r.o for r in job.own.where("s like '%/offerlines/%'").collect()]
+    assert sorted(stubs) == ["1", "2"]
+    assert {r.o for r in job.shared.where("s like '%/offerlines/%'").collect()} == {"3"}
+
+
 def test_lines_that_repeat_a_key_make_each_statement_once(spark, small_dir):
     # Made-up lines: one comes twice with two amounts, two have no key.
     rows = [(k, 7, None, 1, "EUR", "text", Decimal(a)) for k, a in ((1, 5), (1, 6), (2, 5), (None, 5), (None, 5))]
