@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quadmill import config as V
-from quadmill.operators.mapping import QUAD_COLS, distinct, union_all
+from quadmill.operators.mapping import QUAD_COLS
 from quadmill.plans import cases, migration
 from quadmill.plans.context import IDENTITY, Context, context
 
@@ -19,14 +19,13 @@ STORED_GRAPH = "http://crm.example/graphs/business"
 def _stored(spark: SparkSession, root: str) -> tuple[Context, DataFrame]:
     ctx = context(spark, root, V.MigrationConfig(graph=STORED_GRAPH))
     quads = spark.read.parquet(f"{root}/stored_quads.parquet").select(*QUAD_COLS)
-    return ctx, quads.where(quads.g == STORED_GRAPH).distinct()
+    return ctx, quads.where(quads.g == STORED_GRAPH)
 
 
 def _both(spark: SparkSession, root: str) -> tuple[Context, DataFrame]:
     """The stored graph with the new cases, of which only class, identifier and parts matter to old ones."""
     ctx, old = _stored(spark, root)
-    new = cases.case_statements(ctx.only(*IDENTITY, V.PART))
-    return ctx, ctx.stage(distinct(union_all([old, new])), "cases-with-old")
+    return ctx, ctx.stage(cases.with_cases(ctx.only(*IDENTITY, V.PART), old), "cases-with-old")
 
 
 def move_case_parts(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 from quadmill import config as V
+from quadmill.operators import mapping as M
 from quadmill.plans import cases, old_cases
 
 
@@ -39,3 +40,12 @@ def test_moves_purges_and_counts(spark, small_dir):
     others = {q for q in quads if q[2] != V.PART or q[4] != "iri"}
     assert steps["move_case_parts"].statements == len(others) + len(kept)
     assert steps["purge_old_cases"].statements == sum(q[1] not in gone for q in others) + sum(s not in gone for s, _ in kept)
+
+
+def test_tasks_grow_with_the_rows(spark, monkeypatch):
+    """Statements take far more memory than their size in a shuffle tells, so their rows decide on the number of tasks."""
+    monkeypatch.setattr(M, "ROWS_PER_TASK", 10)
+    quads = spark.range(100).selectExpr("'g' g", "concat('s', id % 50) s", "'p' p", "'o' o", "'iri' o_kind", "'' dt", "'' lang")
+    once = M.distinct(quads, 100)
+    assert once.rdd.getNumPartitions() == 11
+    assert once.count() == 50
