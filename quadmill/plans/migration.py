@@ -218,7 +218,7 @@ def migrate_cases(
     """
     ctx = context(spark, root, cfg)
     base = ctx.empty_quads() if existing is None else existing
-    g = ctx.stage(M.distinct(M.union_all([base, CS.case_statements(ctx)])), "cases-in")
+    g = ctx.stage(CS.with_cases(ctx, base), "cases-in")
     moved = CS.move_case_parts(g)
     g1 = ctx.stage(moved.graph, "move-case-parts")
     purged = CS.purge_old_cases(g1)
