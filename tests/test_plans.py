@@ -82,6 +82,11 @@ def test_stubs_of_offer_lines_need_no_shuffle(spark):
     assert {r.o for r in job.shared.where("s like '%/offerlines/%'").collect()} == {"3"}
 
 
+def test_identifiers_of_lines_stay_out_of_the_invoice_report(spark, small_dir):
+    """An invoice has many lines, so their identifiers are left out before the join with the invoices."""
+    assert "/invoices/)" in plan_text(invoices.reconcile_totals_report(spark, small_dir))
+
+
 def test_lines_that_repeat_a_key_make_each_statement_once(spark, small_dir):
     # Made-up lines: one comes twice with two amounts, two have no key.
     rows = [(k, 7, None, 1, "EUR", "text", Decimal(a)) for k, a in ((1, 5), (1, 6), (2, 5), (None, 5), (None, 5))]
